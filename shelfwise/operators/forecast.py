@@ -110,14 +110,14 @@ def boosted_model(split: DataFrame, trees: int = 300, depth: int = 5, rate: floa
     """Fit one global gradient-boosted tree model on the training rows.
 
     MLlib trains each tree with distributed passes over the cached training
-    rows; node ids are cached and checkpointed so 300 rounds keep a short
-    lineage.
+    rows; the running predictions are checkpointed every 10 rounds, so 300
+    rounds keep a short lineage.
     """
     train = split.filter(F.col("split") == "train").select(
         *[F.col(c).cast("double") for c in FEATURES], F.col("quantity").cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth,
-                       stepSize=rate, seed=seed, cacheNodeIds=True, checkpointInterval=10)
+                       stepSize=rate, seed=seed, cacheNodeIds=False, checkpointInterval=10)
     train = train.persist()
     try:
         return Pipeline(stages=[assembler, gbt]).fit(train)
