@@ -36,7 +36,9 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_sales(quality.clean_sales(_t(spark, folder, "fact_sales")))
+    out = work_folder(spark, "sales_table")
+    stage_sales(quality.clean_sales(_t(spark, folder, "fact_sales"))).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def write_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,8 +267,12 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_output(spark: SparkSession, folder: str) -> DataFrame:
     split, model = _fitted(spark, folder)
     path = work_folder(spark, "demand_model")
-    forecast.save_model(model, path)
-    return forecast.boosted_forecast(forecast.load_model(path), split)
+    forecast.save_model(model, f"{path}/model")
+    predictions = forecast.boosted_forecast(forecast.load_model(f"{path}/model"), split)
+    io.write_table(predictions, f"{path}/forecast", "csv")
+    return io.read_table(spark, f"{path}/forecast", fmt="csv").select(
+        F.col("date").cast("date"), F.col("product_id").cast("string"),
+        F.col("actual_demand").cast("long"), F.col("forecast_demand").cast("double"))
 
 
 # --- replenishment ---------------------------------------------------------

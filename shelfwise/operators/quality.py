@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions.columns import count_true, ratio, uniform01
-from shelfwise.functions.ordering import first_by_order
+from shelfwise.functions.ordering import exact_hash_sample, first_by_order
+from shelfwise.session import checkpoint_root
 
 SALES_KEY = ["date", "store_id", "product_id", "transaction_id"]
 STOCK_KEY = ["date", "store_id", "product_id"]
@@ -95,31 +98,44 @@ def inject_faults(sales: DataFrame, seed: int = 7, duplicate_rate: float = 0.004
                   quantity_rate: float = 0.001, discount_rate: float = 0.003) -> DataFrame:
     """A dirty copy of clean sales for testing audits.
 
-    Every row appears once with copy_no 0, and a share of rows gets a second
-    copy (copy_no 1). Then, over the enlarged table and in this order, shares of
-    rows get a price of 0 or -1, a negated quantity and a NULL discount. Which
-    rows are hit depends only on the seed and the row's values (a hash), never on
-    partitioning. Revenue, cost and profit are left as they were.
+    Every row appears once with copy_no 0, and floor(rate x rows) rows get a
+    second copy (copy_no 1). Then, over the enlarged table and in this order,
+    floor(rate x rows) rows each get a price of 0 or -1, a negated quantity and
+    a NULL discount (chosen among rows without a discount, so that cleaning the
+    output returns a subset of the input rows). Which rows are hit depends only
+    on the seed and each row's
+    key (a hash ranked exactly), never on partitioning. Revenue, cost and profit
+    are left as they were.
     """
     base = sales.drop("loaded_at") if "loaded_at" in sales.columns else sales
-    key = [F.col(c) for c in SALES_KEY]
-    copies = F.when(uniform01(seed, "copy", *key) < duplicate_rate, F.array(F.lit(0), F.lit(1))) \
-        .otherwise(F.array(F.lit(0)))
-    out = base.withColumn("copy_no", F.explode(copies))
-    rowkey = key + [F.col("copy_no")]
+    key = list(SALES_KEY)
+    checkpoint_root(sales.sparkSession)
+
+    def pick(df: DataFrame, rate: float, tag: str, cols: list[str], eligible=None) -> DataFrame:
+        # each stage is checkpointed, so the next one counts and ranks a
+        # written table instead of recomputing the stages before it
+        u = uniform01(seed, tag, *cols)
+        if eligible is not None:
+            u = F.when(eligible, u).otherwise(F.lit(2.0))
+        staged = df.withColumn("_u", u).checkpoint()
+        return exact_hash_sample(staged, int(math.floor(staged.count() * rate)), "_u", cols).drop("_u")
+
+    dup = pick(base, duplicate_rate, "copy", key)
+    out = dup.withColumn("copy_no", F.explode(F.when(F.col("_picked"), F.array(F.lit(0), F.lit(1)))
+                                              .otherwise(F.array(F.lit(0))))).drop("_picked")
+    rowkey = key + ["copy_no"]
     bad_price = F.when(uniform01(seed, "price_value", *rowkey) < 0.5, F.lit(0)).otherwise(F.lit(-1))
-    out = out.withColumn(
-        "selling_price",
-        F.when(uniform01(seed, "price", *rowkey) < price_rate, bad_price.cast(schemas.MONEY))
-        .otherwise(F.col("selling_price")))
-    out = out.withColumn(
-        "quantity",
-        F.when(uniform01(seed, "quantity", *rowkey) < quantity_rate, -F.col("quantity"))
-        .otherwise(F.col("quantity")))
-    out = out.withColumn(
-        "discount_pct",
-        F.when(uniform01(seed, "discount", *rowkey) < discount_rate, F.lit(None).cast(schemas.FRACTION))
-        .otherwise(F.col("discount_pct")))
+    out = pick(out, price_rate, "price", rowkey)
+    out = out.withColumn("selling_price", F.when(F.col("_picked"), bad_price.cast(schemas.MONEY))
+                         .otherwise(F.col("selling_price"))).drop("_picked")
+    out = pick(out, quantity_rate, "quantity", rowkey)
+    out = out.withColumn("quantity", F.when(F.col("_picked"), -F.col("quantity"))
+                         .otherwise(F.col("quantity"))).drop("_picked")
+    # discounts are removed only where they were 0, so cleaning (which reads a
+    # missing discount as 0) gives back exactly the original row
+    out = pick(out, discount_rate, "discount", rowkey, F.coalesce(F.col("discount_pct"), F.lit(0)) == 0)
+    out = out.withColumn("discount_pct", F.when(F.col("_picked"), F.lit(None).cast(schemas.FRACTION))
+                         .otherwise(F.col("discount_pct"))).drop("_picked")
     return out.select(*[f.name for f in schemas.FACT_SALES.fields], F.col("copy_no").cast("int"))
 
 

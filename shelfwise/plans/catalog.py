@@ -36,6 +36,7 @@ def register_star(spark: SparkSession, folder: str) -> DataFrame:
         "fact_inventory": quality.stock_snapshots(raw["fact_inventory"]),
         "fact_orders": raw["fact_orders"],
         "fact_supplier_deliveries": raw["fact_supplier_deliveries"],
+        "scenarios": raw["scenarios"],
     }
     views = {
         "v_supplier_performance": reports.supplier_performance(raw["fact_supplier_deliveries"], raw["dim_supplier"]),
