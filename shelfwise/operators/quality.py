@@ -66,6 +66,29 @@ def stock_snapshots(inventory: DataFrame) -> DataFrame:
     return inventory.repartition(*PAIR).dropDuplicates(STOCK_KEY)
 
 
+def snapshots_with_sales(inventory: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per snapshot key with the snapshot's values and its sales:
+    ``_sales_rows`` (clean sales rows with that key) and ``_units`` (their units,
+    NULL when none).
+
+    Instead of a join on (date, store, product), which would shuffle the stock
+    table a second time, snapshots and sales rows are unioned, hash-partitioned
+    by (store, product) and grouped by key; later per-pair windows reuse that
+    partitioning.
+    """
+    snap_cols = [c for c in inventory.columns if c not in STOCK_KEY]
+    snaps = inventory.select(*STOCK_KEY, *snap_cols, F.lit(True).alias("_snap"),
+                             F.lit(None).cast("long").alias("_q"), F.lit(0).alias("_s"))
+    sold = sales.select(*STOCK_KEY, *[F.lit(None).cast(inventory.schema[c].dataType).alias(c) for c in snap_cols],
+                        F.lit(None).cast("boolean").alias("_snap"), F.col("quantity").cast("long").alias("_q"),
+                        F.lit(1).alias("_s"))
+    grouped = snaps.unionByName(sold).repartition(*PAIR).groupBy(*STOCK_KEY).agg(
+        F.max("_snap").alias("_snap"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in snap_cols],
+        F.sum("_s").alias("_sales_rows"), F.sum("_q").alias("_units"))
+    return grouped.filter(F.col("_snap")).drop("_snap")
+
+
 def quality_report(sales: DataFrame, orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """One (check, count) row per audit check over raw rows, copies included.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import count_true, ratio, round_money_ratio, round_ratio
-from shelfwise.operators.quality import PAIR, STOCK_KEY, stock_snapshots
+from shelfwise.operators.quality import PAIR, STOCK_KEY, snapshots_with_sales, stock_snapshots
 
 DEFAULT_GROWTH_SPLIT = "2024-07-01"
 DEFAULT_RISING_SPLIT = "2024-10-01"
@@ -44,18 +44,17 @@ def store_stockout_rates(inventory: DataFrame) -> DataFrame:
 def overstocked_products(inventory: DataFrame, sales: DataFrame, n: int = 15, precision: int = 3) -> DataFrame:
     """Products with the most stock held per unit sold.
 
-    Snapshots are left-joined to sales on (date, store, product); a snapshot
-    matching k sales rows weighs k in the mean. Sales are pre-aggregated per key
-    (row count and units), so the join is one-to-at-most-one on equal keys.
+    Snapshots are matched with sales on (date, store, product); a snapshot
+    matching k sales rows weighs k in the mean, as in a left join. Both sides
+    meet in one grouped aggregate rather than a join, so the stock table is
+    shuffled once.
     """
-    snaps = stock_snapshots(inventory).select(*STOCK_KEY, "closing_stock")
-    sold = sales.groupBy(*STOCK_KEY).agg(F.count(F.lit(1)).alias("_k"), F.sum("quantity").alias("_q"))
-    joined = snaps.join(sold, STOCK_KEY, "left")
-    weight = F.coalesce(F.col("_k"), F.lit(1))
+    joined = snapshots_with_sales(inventory.select(*STOCK_KEY, "closing_stock"), sales)
+    weight = F.greatest(F.col("_sales_rows"), F.lit(1))
     per_product = joined.groupBy("product_id").agg(
         F.sum(F.col("closing_stock").cast("long") * weight).alias("_stock"),
         F.sum(F.when(F.col("closing_stock").isNotNull(), weight)).alias("_w"),
-        F.sum("_q").cast("long").alias("units_sold"))
+        F.sum("_units").cast("long").alias("units_sold"))
     mean_stock = F.try_divide(F.col("_stock").cast("decimal(20,0)"), F.col("_w").cast("decimal(20,0)"))
     return (per_product.select(
         "product_id",
