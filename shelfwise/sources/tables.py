@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from shelfwise import schemas
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
+# An unquoted empty field reads as NULL and a quoted one ("") as the empty
+# string; no text value is treated as NULL (the marker never occurs in data).
+READ_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
 def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
@@ -40,11 +43,11 @@ def read_table(spark: SparkSession, path: str, table: str | None = None, fmt: st
     """
     if table is None:
         if fmt == "csv":
-            return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+            return spark.read.options(**READ_CSV_OPTIONS).option("inferSchema", "true").csv(path)
         return spark.read.format(fmt).load(path)
     schema = schemas.SOURCE_SCHEMAS.get(table) or schemas.DECLARED_SCHEMAS[table]
     if fmt == "csv":
-        return (spark.read.schema(schema).options(**CSV_OPTIONS)
+        return (spark.read.schema(schema).options(**READ_CSV_OPTIONS)
                 .option("mode", "FAILFAST").csv(path))
     stored = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
     problems = []
