@@ -106,9 +106,11 @@ def smoothing_forecast(split: DataFrame, alpha: float = 0.3, key: str = "product
 
 
 def boosted_model(split: DataFrame, trees: int = 300, depth: int = 5, rate: float = 0.05,
-                  seed: int = 42) -> PipelineModel:
+                  seed: int = 42, min_leaf_rows: int = 30, bins: int = 256) -> PipelineModel:
     """Fit one global gradient-boosted tree model on the training rows.
 
+    MLlib trees have no L2 leaf penalty, so a minimum leaf size regularises
+    them instead; 256 bins keep split points on the demand features fine.
     MLlib trains each tree with distributed passes over the cached training
     rows; the running predictions are checkpointed every 10 rounds, so 300
     rounds keep a short lineage.
@@ -117,7 +119,8 @@ def boosted_model(split: DataFrame, trees: int = 300, depth: int = 5, rate: floa
         *[F.col(c).cast("double") for c in FEATURES], F.col("quantity").cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth,
-                       stepSize=rate, seed=seed, cacheNodeIds=False, checkpointInterval=10)
+                       stepSize=rate, seed=seed, minInstancesPerNode=min_leaf_rows, maxBins=bins,
+                       cacheNodeIds=False, checkpointInterval=10)
     train = train.persist()
     try:
         return Pipeline(stages=[assembler, gbt]).fit(train)
