@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import toxicity
+from shelfwise.llm import packing, passages, quality, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents, table(spark, folder, "labels"))
     scored = documents.select("doc_id", toxicity.held_out().alias("held_out"), toxicity.toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-text measures of every document and whether the quality rules keep it."""
+    measured = quality.measure(table(spark, folder, "documents"))
+    return measured.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           "base_failed", "kept", "rejected_by")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
+    groups = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds, and where they stood."""
+    cleaned = passages.remove_repeats(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", F.size("removed_spans").alias("n_removed"), "removed_spans")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2048."""
+    return packing.pack_sequences(table(spark, folder, "documents"), length=2048)
