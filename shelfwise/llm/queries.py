@@ -6,10 +6,15 @@ table that it is meant for and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import packing, passages, quality, simhash, toxicity
+from shelfwise.llm import licenses, neighbours, packing, pages, passages, quality, sentence_pieces, simhash, toxicity, urls
+
+# Verdicts on hosts with their subdomains and on paths below them.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +51,39 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2048."""
     return packing.pack_sequences(table(spark, folder, "documents"), length=2048)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    texts = pages.main_text(table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the licence statements in it."""
+    found = table(spark, folder, "documents").select("doc_id", licenses.licenses("text").alias("statements"))
+    return found.select("doc_id", F.array_distinct("statements.license").alias("licenses"), "statements")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, fitting rule and verdict.
+
+    A page's URL names the document it shows, whose labels teach which URLs lead
+    to toxic or poor text.
+    """
+    found, labels = table(spark, folder, "pages"), table(spark, folder, "labels")
+    shown = found.select("url", F.regexp_extract(urls.path(), "/([0-9]{1,18})", 1).try_cast("long").alias("doc_id"))
+    labelled = shown.join(labels, "doc_id").select("url", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    return urls.judge(found, URL_RULES, labelled)
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, and the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = table(spark, folder, "documents").select("doc_id", sentence_pieces.encode("text", model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", sentence_pieces.decode("ids", model).alias("decoded"))
