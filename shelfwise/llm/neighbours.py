@@ -157,10 +157,12 @@ def _search(queries: DataFrame, vectors: DataFrame, forest: Forest, k: int) -> D
     held = held.select("id", "embedding", F.explode("leaf").alias("leaf"), own[1].alias("v")).withColumn("q", every[1])
 
     def meet(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query": [], "vector": [], "score": []})
-        found = best(np.stack(left["embedding"].to_list()), right["id"].to_numpy(), np.stack(right["embedding"].to_list()), k)
-        return pd.DataFrame({"query": left["id"], "vector": [i for i, _ in found], "score": [s for _, s in found]})
+        found = []
+        if len(left) and len(right):
+            vectors = np.stack(right["embedding"].to_list())
+            found = best(np.stack(left["embedding"].to_list()), right["id"].to_numpy(), vectors, k)
+        return pd.DataFrame({"query": left["id"][:len(found)], "vector": pd.Series([i for i, _ in found], dtype=object),
+                             "score": pd.Series([s for _, s in found], dtype=object)})
 
     keys = ["leaf", "q", "v"]
     met = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(meet, "query long, vector array<long>, score array<double>")

@@ -144,7 +144,7 @@ def pack_sequences(documents: DataFrame, length: int = 2048, folder: str | None
     folder = folder or os.environ["TOKENIZER_DIR"]
     groups = -(-documents.count() // GROUP_DOCUMENTS) or 1
 
-    def place(key, group: pd.DataFrame) -> pd.DataFrame:
+    def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop(columns="part").sort_values(["length", "doc_id", "piece"], ignore_index=True)
         bins = pack(group["length"].to_numpy(), length)
         offset = group["length"].groupby(bins).cumsum() - group["length"]
