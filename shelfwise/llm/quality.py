@@ -3,8 +3,8 @@
 Everything here is a DataFrame expression. A word is a maximal run of
 characters other than space and the ASCII control blanks (tab to carriage
 return); a line ends at a line feed. Measures and rules are SQL expressions
-over two columns: ``text`` (NULL read as empty) and ``words`` (a hash of each
-word, in order).
+over three columns: ``text`` (NULL read as empty), ``tokens`` (its words in order)
+and ``words`` (a hash of each).
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \\t\\n\\u000b\\f\\r"
-SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
+WORDS = "transform(tokens, token -> xxhash64(token))"
 N_WORDS = "CAST(size(words) AS LONG)"
-WORD_CHARS = f"CAST(length(translate(text, '{BLANKS}', '')) AS LONG)"
-N_SYMBOLS = f"CAST(length(text) - length(translate(text, '{SYMBOLS}', '')) AS LONG)"
+WORD_CHARS = "CAST(length(array_join(tokens, '')) AS LONG)"
+N_SYMBOLS = "CAST(length(text) - length(regexp_replace(text, '[#*$%&|<>]+', '')) AS LONG)"
 N_DUP_LINES = f"""
-transform(array(filter(split(text, '\\n'), line -> length(translate(line, '{BLANKS}', '')) > 0)),
+transform(array(filter(split(text, '\\n'), line -> trim(BOTH '{BLANKS}' FROM line) <> '')),
           lines -> CAST(size(lines) - size(array_distinct(lines)) AS LONG))[0]"""
 # The hashes of all windows are sorted with their positions, so that repeated
 # windows are neighbours; the last step adds up the words that they cover. A
@@ -46,7 +46,7 @@ transform(
 
 @dataclass(frozen=True)
 class Rule:
-    """A text is rejected where ``rejects`` (SQL over ``text`` and ``words``) is true."""
+    """A text is rejected where ``rejects`` (SQL over ``text``, ``tokens`` and ``words``) is true."""
 
     name: str
     rejects: str
@@ -65,24 +65,23 @@ STYLE_RULES = (
 
 
 def _prepared(texts: DataFrame, text: str) -> DataFrame:
-    """The rows as one struct, so that no column name clashes, beside ``text`` and ``words``."""
+    """The rows as one struct, so that no column name clashes, beside ``text`` and ``tokens``."""
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    words = F.filter(F.split(whole, "[ \\t-\\r]+"), lambda w: w != "")
     return texts.select(F.struct(*[F.col(f"`{c}`") for c in texts.columns]).alias("row"), whole.alias("text"),
-                        F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+                        F.filter(F.split(whole, "[ \\t-\\r]+"), lambda w: w != "").alias("tokens"))
 
 
-def cascade(texts: DataFrame, rules: tuple[Rule, ...], text: str = "text", sample_rows: int = 1000) -> list[Rule]:
+def cascade(texts: DataFrame, rules: tuple[Rule, ...], text: str = "text", sample_rows: int = 300) -> list[Rule]:
     """``rules`` in the order that rejects most per second, measured on ``sample_rows`` rows.
 
     The order decides only how much work the cascade does: a text is kept when no
     rule rejects it, in any order.
     """
-    sample = _prepared(texts.limit(sample_rows), text).select("text", "words").persist()
+    sample = texts.select(F.col(f"`{text}`").alias("text")).limit(sample_rows).persist()
     rows = max(sample.count(), 1)
     worth = {}
     for rule in rules:
-        test = sample.agg(F.count_if(F.expr(rule.rejects)))
+        test = _prepared(sample, "text").agg(F.count(rejected_by([rule])))
         seconds = []
         for _ in range(2):
             start = time.perf_counter()
@@ -94,11 +93,15 @@ def cascade(texts: DataFrame, rules: tuple[Rule, ...], text: str = "text", sampl
 
 
 def rejected_by(rules: list[Rule]) -> Column:
-    """Name of the first rule that rejects, or NULL; rules after it are not evaluated."""
-    verdict = F.when(F.expr(rules[0].rejects), rules[0].name)
-    for rule in rules[1:]:
-        verdict = verdict.when(F.expr(rule.rejects), rule.name)
-    return verdict
+    """Name of the first rule that rejects, or NULL; rules after it are not evaluated.
+
+    The columns are bound to variables first. In a filter, Spark would otherwise
+    put their expressions in place of every mention and split the text anew for
+    each word.
+    """
+    cases = " ".join(f"WHEN {rule.rejects} THEN '{rule.name}'" for rule in rules)
+    return F.expr(f"""transform(array(text), text -> transform(array(tokens), tokens ->
+        transform(array({WORDS}), words -> CASE {cases} END)[0])[0])[0]""")
 
 
 def keep_good(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -118,11 +121,11 @@ def measure(texts: DataFrame, text: str = "text") -> DataFrame:
     one. ``kept`` is false where a base rule fails, else the cascade's verdict.
     """
     rules = cascade(texts, STYLE_RULES, text)
-    measured = _prepared(texts, text).select(
-        "row", "text", "words", F.expr(N_WORDS).alias("n_words"), F.expr(WORD_CHARS).alias("word_chars"),
+    measured = _prepared(texts, text).withColumn("words", F.expr(WORDS)).select(
+        "row", "text", "tokens", F.expr(N_WORDS).alias("n_words"), F.expr(WORD_CHARS).alias("word_chars"),
         F.expr(N_SYMBOLS).alias("n_symbols"), F.expr(N_DUP_LINES).alias("n_dup_lines"),
         F.expr(N_REPEAT_WORDS).alias("n_repeat_words"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)
     judged = judged.withColumn("rejected_by", F.when(F.col("base_failed"), "base").otherwise(rejected_by(rules)))
-    return judged.withColumn("kept", F.col("rejected_by").isNull()).drop("text", "words")
+    return judged.withColumn("kept", F.col("rejected_by").isNull()).drop("text", "tokens")
