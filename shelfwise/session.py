@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -31,14 +32,17 @@ def get_session(app: str = "shelfwise", master: str | None = None, **conf: str)
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only a local-mode session without one gets a fresh folder of its
+    Read from the session: the setting ``spark.checkpoint.dir``, which stays the
+    same from one application to the next, else the context's checkpoint
+    directory. Only a local-mode session without either gets a fresh folder of its
     own; on a cluster the setting is required, since a machine-local folder would
     not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
@@ -50,3 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of one job over one source folder: the same for every run, so
+    that a rerun replaces its outputs or goes on where it stopped."""
+    return f"{checkpoint_root(spark)}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"

@@ -1,57 +1,59 @@
 """Streaming stockout alerts and the current-stock table.
 
-Alerts use Structured Streaming's own state: a stateful de-duplication on the
-snapshot key and a Parquet file sink, whose commit log makes the output
-exactly-once across restarts. Snapshots may arrive late without limit, so the
-dedupe keeps its keys without a watermark; on a large cluster run it with the
-RocksDB state store provider so the keys live on disk.
+Both merge micro-batches with ``foreachBatch`` and can be stopped and restarted.
+An alert is new if no earlier batch wrote one for the same snapshot; only stored
+alerts of the batch's own days are compared, so late snapshots still raise
+theirs and no state grows with the stream.
 
 The current-stock table is merged per micro-batch: each batch's latest
-snapshot per store-product is merged with the previous version, and the new
-version is written as partition ``version=N`` so a replayed batch rewrites
-the same version.
+snapshot per store-product is merged with the previous version. Two versions
+take turns on disk, so a replayed batch rewrites its own version and storage
+stays bounded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise import schemas
 from shelfwise.operators.quality import PAIR, STOCK_KEY
-from shelfwise.plans.storage import exists, list_dirs
+from shelfwise.plans.storage import exists
+from shelfwise.streaming.sales import PARTITIONS, not_written_before, write_batch
 
 SNAPSHOT_COLUMNS = [f.name for f in schemas.FACT_INVENTORY.fields]
+ALERT_COLUMNS = [*STOCK_KEY, "opening_stock", "sold", "closing_stock"]
+ALERTS = T.StructType([schemas.FACT_INVENTORY[c] for c in ALERT_COLUMNS] + PARTITIONS)
+CURRENT = T.StructType(schemas.FACT_INVENTORY.fields + [T.StructField("merged_batch", T.LongType())])
 
 
 def inventory_stream(spark: SparkSession, folder: str, pattern: str = "fact_inventory*.parquet",
                      files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.FACT_INVENTORY).option("pathGlobFilter", pattern)
+    """Stock snapshots in ``folder`` as a stream; a table may be one file or a folder of part files."""
+    reader = spark.readStream.schema(schemas.FACT_INVENTORY)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def stockout_alerts(snapshots: DataFrame) -> DataFrame:
-    """One alert per (date, store, product) whose snapshot is flagged; a NULL
-    flag raises none and a repeated snapshot raises one."""
-    return (snapshots.filter(F.col("stockout_flag") == F.lit(True))
-            .dropDuplicates(STOCK_KEY)
-            .select(*STOCK_KEY, "opening_stock", "sold", "closing_stock"))
+def alert_batch(snapshots: DataFrame, batch_id: int, out: str) -> None:
+    """Write one alert per (date, store, product) whose snapshot is flagged and has
+    no alert yet; a NULL flag raises none and a repeated snapshot raises one."""
+    alerts = snapshots.filter(F.col("stockout_flag")).dropDuplicates(STOCK_KEY).select(*ALERT_COLUMNS)
+    write_batch(not_written_before(alerts, batch_id, {f"{out}/alerts": ALERTS}, STOCK_KEY), f"{out}/alerts", batch_id)
 
 
 def run_stockout_alerts(stream: DataFrame, out: str, available_now: bool = True):
-    writer = (stockout_alerts(stream).writeStream.format("parquet").outputMode("append")
-              .option("path", f"{out}/alerts").option("checkpointLocation", f"{out}/_checkpoint"))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: alert_batch(df, bid, out))
+              .option("checkpointLocation", f"{out}/_checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def alerts_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(
-        "date date, store_id string, product_id string, opening_stock int, sold int, closing_stock int"
-    ).parquet(f"{out}/alerts")
+    return spark.read.schema(ALERTS).parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -72,18 +74,18 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
                            for c in SNAPSHOT_COLUMNS])
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, path)
-                  if d.startswith("version=") and exists(spark, f"{path}/{d}/_SUCCESS"))
+def _version(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of the table, of those merged before a batch if given."""
+    versions = [spark.read.schema(CURRENT).parquet(path) for path in (f"{out}/current/0", f"{out}/current/1")
+                if exists(spark, f"{path}/_SUCCESS")]
+    merged = [(row[0], df) for df in versions if (row := df.select("merged_batch").first())]
+    merged = [(batch, df) for batch, df in merged if before is None or batch < before]
+    return max(merged, key=lambda version: version[0])[1] if merged else None
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    spark = batch.sparkSession
-    path = f"{out}/current"
-    earlier = [v for v in _versions(spark, path) if v < batch_id]
-    current = (spark.read.parquet(f"{path}/version={earlier[-1]}") if earlier else None)
-    merged = merge_latest(current, batch)
-    merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+    merged = merge_latest(_version(batch.sparkSession, out, before=batch_id), batch)
+    merged.withColumn("merged_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/current/{batch_id % 2}")
 
 
 def run_snapshot_upsert(stream: DataFrame, out: str, available_now: bool = True):
@@ -95,6 +97,6 @@ def run_snapshot_upsert(stream: DataFrame, out: str, available_now: bool = True)
 
 
 def current_stock(spark: SparkSession, out: str) -> DataFrame:
-    versions = _versions(spark, f"{out}/current")
-    return spark.read.parquet(f"{out}/current/version={versions[-1]}").select(
-        *PAIR, *[c for c in SNAPSHOT_COLUMNS if c not in PAIR])
+    current = _version(spark, out)
+    current = spark.createDataFrame([], CURRENT) if current is None else current
+    return current.select(*PAIR, *[c for c in SNAPSHOT_COLUMNS if c not in PAIR])

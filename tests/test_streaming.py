@@ -94,3 +94,38 @@ def test_snapshot_upsert_equals_latest_stock(spark, data_root, scratch):
     got = stock_stream.current_stock(spark, out).select("store_id", "product_id", "date", "closing_stock")
     expected = catalog.latest_stock(spark, src)
     assert _multiset(got) == _multiset(expected)
+
+
+def _sale(key, day, arrived, price=5, quantity=2):
+    from datetime import date, datetime
+    from decimal import Decimal
+    return (key, date(2025, 1, day), "S1", "P1", quantity, Decimal(price), None, Decimal(10), Decimal(1), Decimal(9), "",
+            datetime.fromisoformat(arrived))
+
+
+def test_batches_without_rejects_or_rows_and_other_time_zones(spark, scratch):
+    from shelfwise import schemas
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    table = os.path.join(folder, "fact_sales.parquet")  # a table stored as a folder of part files
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        # made-up sales: none is rejected first, then none at all, then a repeat, a bad price and a late row
+        for rows in ([_sale(1, 1, "2025-01-02T00:00:00")], [], [_sale(1, 1, "2025-01-03T00:00:00"), _sale(2, 1, "2025-01-03T00:00:00", 0),
+                                                               _sale(3, 1, "2025-01-20T00:00:00")]):
+            spark.createDataFrame(rows, schemas.RAW_SALES).coalesce(1).write.mode("append").parquet(table)
+            sales_stream.run_daily_revenue(sales_stream.raw_sales_stream(spark, folder, files_per_batch=1), out).awaitTermination()
+        (row,) = sales_stream.daily_revenue(spark, out).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row["units"], row["rows"], row["late_dropped"]) == (2, 1, 1)
+    assert sales_stream.quarantine_table(spark, f"{out}/sales").count() == 1
+
+
+def test_streams_read_files_and_folders_alike(spark, data_root, scratch):
+    single = os.path.join(data_root, "sf0.001")
+    for name in ("fact_sales", "fact_inventory"):
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    from shelfwise.plans import catalog as jobs
+    for job in (jobs.sales_stream_ingest, jobs.daily_revenue_stream, jobs.stockout_alert_stream, jobs.stock_snapshot_upsert):
+        assert _multiset(job(spark, scratch)) == _multiset(job(spark, single))
