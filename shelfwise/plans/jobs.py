@@ -150,7 +150,7 @@ def dashboard_refresh(spark: SparkSession, raw: dict[str, DataFrame], out: str,
         "executive_kpis": kpis.executive_kpis(sales, inv),
         "sales_breakdown": kpis.sales_breakdown(sales, product),
         "discount_performance": kpis.discount_performance(sales, promos),
-        "promotion_roi": reports.promotion_roi(promos, sales, n=1 << 30),
+        "promotion_roi": reports.promotion_roi(promos, sales, n=None),
         "inventory_kpis": reports.inventory_kpis(inv),
         "store_stockout_rates": reports.store_stockout_rates(inv),
         "supplier_performance": reports.supplier_performance(raw["fact_supplier_deliveries"], raw["dim_supplier"]),
@@ -169,8 +169,8 @@ STAGES = ["audit", "clean", "load", "business_reports", "exploratory_report", "f
 def end_to_end_refresh(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> DataFrame:
     """Run every stage in order, each writing its outputs before the next
     starts and marking itself finished. A rerun after a stop skips finished
-    stages and continues from the first unfinished one; later stages read
-    earlier stages' written outputs, never the raw data twice."""
+    stages and continues from the first unfinished one. Later stages read the
+    written clean sales, except the load, which has to quarantine raw rows."""
     def run(name: str, fn) -> None:
         marker = f"{out}/_stages/{name}"
         if is_done(spark, marker):

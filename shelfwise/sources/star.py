@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
-from shelfwise.functions.ordering import sequence_positions
 from shelfwise.sources.tables import conform
 
-LOAD_ORDER = ["date", "store_id", "product_id", "transaction_id", "loaded_at"]
-
-
 def load_sales(clean: DataFrame) -> DataFrame:
     """Stage clean sales: declared types, an empty promotion id becomes NULL, and
-    transaction ids are replaced by a fresh dense sequence (1, 2, ...) in
-    (date, store, product, old id) order, assigned without a global sort."""
-    order = [c for c in LOAD_ORDER if c in clean.columns]
-    staged = clean.withColumn("promotion_id", F.nullif(F.col("promotion_id"), F.lit("")))
-    numbered = sequence_positions(staged, order, "_new_id")
-    return conform(numbered.withColumn("transaction_id", F.col("_new_id")).drop("_new_id"), "fact_sales")
+    transaction ids are replaced by new ones. Those are unique but follow the
+    partitions, so write the result before reading it more than once."""
+    staged = clean.withColumns({"promotion_id": F.nullif(F.col("promotion_id"), F.lit("")),
+                                "transaction_id": F.monotonically_increasing_id()})
+    return conform(staged, "fact_sales")
 
 
 def register_star(spark: SparkSession, tables: dict[str, DataFrame], views: dict[str, DataFrame]) -> DataFrame:

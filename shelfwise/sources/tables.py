@@ -8,10 +8,13 @@ from pyspark.sql import types as T
 
 from shelfwise import schemas
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # An unquoted empty field reads as NULL and a quoted one ("") as the empty
 # string; no text value is treated as NULL (the marker never occurs in data).
-READ_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
+READ_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "multiLine": "true"}
+# Columns that an extract may lack; they read as NULL.
+OPTIONAL_COLUMNS = {"fact_sales": {"loaded_at"}}
 
 
 def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
@@ -37,8 +40,9 @@ def read_table(spark: SparkSession, path: str, table: str | None = None, fmt: st
 
     Every stored row is returned unchanged (repeats, NULLs, blanks and case
     survive). A value that cannot be read as its declared type fails the read:
-    CSV is parsed in FAILFAST mode, and a Parquet file whose column types do not
-    fit the declaration is refused before any row is scanned. With no table name
+    CSV is parsed in FAILFAST mode with its columns matched by header name, and a
+    Parquet file whose column types do not fit the declaration is refused before
+    any row is scanned. With no table name
     the schema is taken from the files (inferred for CSV).
     """
     if table is None:
@@ -47,8 +51,7 @@ def read_table(spark: SparkSession, path: str, table: str | None = None, fmt: st
         return spark.read.format(fmt).load(path)
     schema = schemas.SOURCE_SCHEMAS.get(table) or schemas.DECLARED_SCHEMAS[table]
     if fmt == "csv":
-        return (spark.read.schema(schema).options(**READ_CSV_OPTIONS)
-                .option("mode", "FAILFAST").csv(path))
+        return _read_csv(spark, path, table, schema)
     stored = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
     problems = []
     for field in schema.fields:
@@ -63,6 +66,20 @@ def read_table(spark: SparkSession, path: str, table: str | None = None, fmt: st
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _read_csv(spark: SparkSession, path: str, table: str, schema: T.StructType) -> DataFrame:
+    header = spark.read.options(**READ_CSV_OPTIONS).csv(path).columns
+    missing = set(schema.fieldNames()) - set(header) - OPTIONAL_COLUMNS.get(table, set())
+    if missing:
+        raise ValueError(f"{table} at {path} lacks the columns {', '.join(sorted(missing))}")
+    declared = {f.name: f for f in schema.fields}
+    stored = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
+    # whole rows are parsed, so an unreadable value fails the read even if its column is not used
+    rows = (spark.read.schema(stored).options(**READ_CSV_OPTIONS).option("mode", "FAILFAST")
+            .option("columnPruning", "false").option("enforceSchema", "false").csv(path))
+    return rows.select(*[F.col(f"`{f.name}`") if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
+
+
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``{folder}/{table}.parquet`` with the table's declared schema."""
     return read_table(spark, f"{folder.rstrip('/')}/{table}.parquet", table)
