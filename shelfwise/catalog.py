@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, derive, forecast, kpis, quality, replenish, reports, scenarios, stats
+from shelfwise.operators import approx, derive, forecast, kpis, quality, replenish, reports, scenarios, stats, trends
 from shelfwise.session import checkpoint_root, work_folder
 from shelfwise.sources import tables as io
 from shelfwise.sources.star import load_sales as stage_sales
@@ -65,7 +65,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inject_faults(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.inject_faults(quality.clean_sales(_t(spark, folder, "fact_sales")))
+    return quality.inject_faults(_sales(spark, folder))
 
 
 def sanity_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +162,43 @@ def supplier_cost_reliability(spark: SparkSession, folder: str) -> DataFrame:
                                              _t(spark, folder, "dim_product"), _t(spark, folder, "dim_supplier"))
 
 
+# --- demand against stock, and trends ---------------------------------------
+
+def stockout_lost_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.stockout_lost_sales(_t(spark, folder, "fact_demand"), _t(spark, folder, "fact_inventory"),
+                                      _t(spark, folder, "dim_product"))
+
+
+def promotion_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.promotion_lift(_sales(spark, folder), _t(spark, folder, "fact_promotions"))
+
+
+def supplier_lead_time_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.supplier_lead_time_drift(_t(spark, folder, "fact_supplier_deliveries"))
+
+
+def year_over_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.year_over_year_growth(_sales(spark, folder), _t(spark, folder, "dim_product"))
+
+
+def rising_demand_falling_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rising_demand_falling_stock(_t(spark, folder, "fact_demand"), _t(spark, folder, "fact_inventory"))
+
+
+def discount_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.discount_elasticity(_t(spark, folder, "fact_demand"), _t(spark, folder, "fact_promotions"),
+                                      _t(spark, folder, "dim_product"))
+
+
+def custom_table_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, references and rules of the demand table, which no declared schema covers."""
+    return quality.check_table(
+        _t(spark, folder, "fact_demand"), key=["date", "store_id", "product_id"],
+        references={"store_id": (_t(spark, folder, "dim_store"), "store_id"),
+                    "product_id": (_t(spark, folder, "dim_product"), "product_id")},
+        not_null=["demand"], checks={"demand": "demand >= 0"})
+
+
 # --- exploratory statistics ------------------------------------------------
 
 def describe(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,9 +307,8 @@ def forecast_output(spark: SparkSession, folder: str) -> DataFrame:
     forecast.save_model(model, f"{path}/model")
     predictions = forecast.boosted_forecast(forecast.load_model(f"{path}/model"), split)
     io.write_table(predictions, f"{path}/forecast", "csv")
-    return io.read_table(spark, f"{path}/forecast", fmt="csv").select(
-        F.col("date").cast("date"), F.col("product_id").cast("string"),
-        F.col("actual_demand").cast("long"), F.col("forecast_demand").cast("double"))
+    columns = "date date, product_id string, actual_demand long, forecast_demand double"
+    return spark.read.schema(columns).options(**io.READ_CSV_OPTIONS).csv(f"{path}/forecast")
 
 
 # --- replenishment ---------------------------------------------------------
@@ -348,4 +384,4 @@ def supplier_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "approx", "derive", "forecast", "kpis", "quality", "replenish",
-    "reports", "scenarios", "stats", "work_folder", "checkpoint_root", "io", "stage_sales", "annotations"}]
+    "reports", "scenarios", "stats", "trends", "work_folder", "checkpoint_root", "io", "stage_sales", "annotations"}]

@@ -65,18 +65,20 @@ def running_total(
     key: str,
     tiebreak: Sequence[str] = (),
     by: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int | None = None,
     name: str = "running",
 ) -> DataFrame:
     """Add ``name`` = inclusive running sum of ``value`` in ascending (key, *tiebreak) order.
 
     Runs within each ``by`` group. Approximate quantiles of the numeric ``key``
-    cut each group into about ``buckets`` ranges; equal keys always share a range,
+    cut each group into about ``buckets`` ranges (default: the session's shuffle
+    partitions, 64 at least); equal keys always share a range,
     so the result is exact whatever the cuts. Range totals are accumulated over a
     table of ``buckets`` rows per group, and the fine running sum is a window
     partitioned by range.
     """
     by = list(by)
+    buckets = buckets or max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
     cuts_expr = F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("_cuts")
     if by:
@@ -106,31 +108,3 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def exact_hash_sample(df: DataFrame, k: int, u: str, tiebreak: Sequence[str], accuracy: int = 100_000) -> DataFrame:
-    """Flag (column ``_picked``) exactly the ``k`` rows with the smallest ``u``.
-
-    ``u`` is a per-row pseudo-random value; ties break on ``tiebreak``. An
-    approximate quantile brackets the k-th value within a narrow band (its rank
-    error is at most rows / accuracy); rows below the band are picked outright
-    and only the band is ranked exactly, so no task sorts the whole table and
-    the choice does not depend on partitioning. Only three scalars reach the
-    driver.
-    """
-    if k <= 0:
-        return df.withColumn("_picked", F.lit(False))
-    n = df.count()
-    if k >= n:
-        return df.withColumn("_picked", F.lit(True))
-    p = k / n
-    slack = 3.0 / accuracy
-    lo, hi = df.select(F.percentile_approx(F.col(u), [max(0.0, p - slack), min(1.0, p + slack)], accuracy)
-                       .alias("_q")).first()["_q"]
-    below = df.filter(F.col(u) < lo).count()
-    band = df.filter((F.col(u) >= lo) & (F.col(u) <= hi)).withColumn("_one", F.lit(1))
-    ranked = running_total(band, "_one", u, tiebreak=tiebreak, name="_rank")
-    picked_band = ranked.filter(F.lit(below) + F.col("_rank") <= k).select(*tiebreak, F.lit(True).alias("_in_band"))
-    out = df.join(picked_band, list(tiebreak), "left")
-    picked = (F.col(u) < lo) | F.col("_in_band").isNotNull()
-    return out.withColumn("_picked", F.coalesce(picked, F.lit(False))).drop("_in_band")

@@ -13,17 +13,16 @@ from shelfwise.operators.replenish import OVERSTOCK
 
 def executive_kpis(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Revenue, profit, margin and units from clean sales; mean stock and
-    stockout rate from snapshots. Two global aggregates, combined as scalars."""
+    stockout rate from snapshots. Two global aggregates of one row each."""
     stock = stock_snapshots(inventory).agg(
         ratio(F.sum("closing_stock"), F.count("closing_stock")).alias("avg_stock"),
         ratio(count_true(F.col("stockout_flag")), F.count(F.lit(1))).alias("stockout_rate"))
     head = sales.agg(F.sum("revenue").cast("decimal(24,2)").alias("revenue"),
                      F.sum("profit").cast("decimal(24,2)").alias("profit"),
                      F.sum("quantity").cast("long").alias("units"))
-    return head.select(
+    return head.crossJoin(stock).select(
         "revenue", "profit", F.try_divide(F.col("profit"), F.col("revenue")).cast("double").alias("margin"),
-        "units", stock.select("avg_stock").scalar().alias("avg_stock"),
-        stock.select("stockout_rate").scalar().alias("stockout_rate"))
+        "units", "avg_stock", "stockout_rate")
 
 
 def sales_breakdown(sales: DataFrame, product: DataFrame) -> DataFrame:

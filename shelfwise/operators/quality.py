@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions.columns import count_true, ratio, uniform01
-from shelfwise.functions.ordering import exact_hash_sample, first_by_order
-from shelfwise.session import checkpoint_root
+from shelfwise.functions.ordering import first_by_order
 
 SALES_KEY = ["date", "store_id", "product_id", "transaction_id"]
 STOCK_KEY = ["date", "store_id", "product_id"]
@@ -121,45 +118,33 @@ def inject_faults(sales: DataFrame, seed: int = 7, duplicate_rate: float = 0.004
                   quantity_rate: float = 0.001, discount_rate: float = 0.003) -> DataFrame:
     """A dirty copy of clean sales for testing audits.
 
-    Every row appears once with copy_no 0, and floor(rate x rows) rows get a
-    second copy (copy_no 1). Then, over the enlarged table and in this order,
-    floor(rate x rows) rows each get a price of 0 or -1, a negated quantity and
-    a NULL discount (chosen among rows without a discount, so that cleaning the
-    output returns a subset of the input rows). Which rows are hit depends only
-    on the seed and each row's
-    key (a hash ranked exactly), never on partitioning. Revenue, cost and profit
-    are left as they were.
+    Every row appears once with copy_no 0, and about ``duplicate_rate`` of the rows
+    a second time (copy_no 1). In the enlarged table about the given shares of rows
+    get a price of 0 or -1, a negated quantity and a NULL discount (only rows
+    without a discount, so that cleaning the output returns input rows only).
+    Which rows are hit depends only on the seed and each row's key: their hashes
+    lie under a threshold, an approximate quantile that one aggregate finds for all
+    faults. Revenue, cost and profit are left as they were.
     """
-    base = sales.drop("loaded_at") if "loaded_at" in sales.columns else sales
-    key = list(SALES_KEY)
-    checkpoint_root(sales.sparkSession)
-
-    def pick(df: DataFrame, rate: float, tag: str, cols: list[str], eligible=None) -> DataFrame:
-        # each stage is checkpointed, so the next one counts and ranks a
-        # written table instead of recomputing the stages before it
-        u = uniform01(seed, tag, *cols)
-        if eligible is not None:
-            u = F.when(eligible, u).otherwise(F.lit(2.0))
-        staged = df.withColumn("_u", u).checkpoint()
-        return exact_hash_sample(staged, int(math.floor(staged.count() * rate)), "_u", cols).drop("_u")
-
-    dup = pick(base, duplicate_rate, "copy", key)
-    out = dup.withColumn("copy_no", F.explode(F.when(F.col("_picked"), F.array(F.lit(0), F.lit(1)))
-                                              .otherwise(F.array(F.lit(0))))).drop("_picked")
-    rowkey = key + ["copy_no"]
-    bad_price = F.when(uniform01(seed, "price_value", *rowkey) < 0.5, F.lit(0)).otherwise(F.lit(-1))
-    out = pick(out, price_rate, "price", rowkey)
-    out = out.withColumn("selling_price", F.when(F.col("_picked"), bad_price.cast(schemas.MONEY))
-                         .otherwise(F.col("selling_price"))).drop("_picked")
-    out = pick(out, quantity_rate, "quantity", rowkey)
-    out = out.withColumn("quantity", F.when(F.col("_picked"), -F.col("quantity"))
-                         .otherwise(F.col("quantity"))).drop("_picked")
-    # discounts are removed only where they were 0, so cleaning (which reads a
-    # missing discount as 0) gives back exactly the original row
-    out = pick(out, discount_rate, "discount", rowkey, F.coalesce(F.col("discount_pct"), F.lit(0)) == 0)
-    out = out.withColumn("discount_pct", F.when(F.col("_picked"), F.lit(None).cast(schemas.FRACTION))
-                         .otherwise(F.col("discount_pct"))).drop("_picked")
-    return out.select(*[f.name for f in schemas.FACT_SALES.fields], F.col("copy_no").cast("int"))
+    rowkey = [*SALES_KEY, "copy_no"]
+    never = F.lit(2.0)  # above every hash
+    draws = {
+        "copy": (duplicate_rate, uniform01(seed, "copy", *SALES_KEY)),
+        "price": (price_rate, uniform01(seed, "price", *rowkey)),
+        "quantity": (quantity_rate, F.when(F.col("quantity") > 0, uniform01(seed, "quantity", *rowkey)).otherwise(never)),
+        "discount": (discount_rate, F.when(F.coalesce(F.col("discount_pct"), F.lit(0)) == 0,
+                                           uniform01(seed, "discount", *rowkey)).otherwise(never)),
+    }
+    first = sales.withColumn("copy_no", F.lit(0))
+    limits = first.agg(*[F.percentile_approx(draw, rate, 100_000).alias(name) for name, (rate, draw) in draws.items()]).first()
+    hit = {name: (draw <= F.lit(limits[name])) & (draw < 1) for name, (_, draw) in draws.items()}
+    copies = F.when(hit["copy"], F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    bad_price = F.when(uniform01(seed, "price_value", *rowkey) < 0.5, F.lit(0)).otherwise(F.lit(-1)).cast(schemas.MONEY)
+    changed = sales.withColumn("copy_no", F.explode(copies)).withColumns({
+        "selling_price": F.when(hit["price"], bad_price).otherwise(F.col("selling_price")),
+        "quantity": F.when(hit["quantity"], -F.col("quantity")).otherwise(F.col("quantity")),
+        "discount_pct": F.when(~hit["discount"], F.col("discount_pct"))})
+    return changed.select(*[f.name for f in schemas.FACT_SALES.fields], "copy_no")
 
 
 def sanity_metrics(sales: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -203,6 +188,40 @@ def check_rules(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def check_table(df: DataFrame, key: list[str] | None = None, references: dict[str, tuple[DataFrame, str]] | None = None,
+                not_null: list[str] | None = None, checks: dict[str, str] | None = None) -> DataFrame:
+    """Violations of the caller's own rules for any table, one row per rule.
+
+    ``references`` maps a column to its parent table and column, ``checks`` a
+    column to a SQL condition. For the key, distinct values that repeat or have a
+    NULL part are counted; for the rest, rows. NULL passes references and checks.
+    """
+    def counted(name: str, columns: str, rows: DataFrame, count: F.Column) -> DataFrame:
+        return rows.agg(F.coalesce(count, F.lit(0)).cast("long").alias("violations")).select(
+            F.lit(name).alias("check_name"), F.lit(columns).alias("column_names"), "violations")
+
+    parts = []
+    if key:
+        missing = F.exists(F.array(*[F.col(c).isNull() for c in key]), lambda null: null)
+        repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter((F.col("n") > 1) | missing)
+        parts.append(counted("key", ",".join(key), repeated, F.count(F.lit(1))))
+    for column, (parent, parent_column) in (references or {}).items():
+        values = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        known = parent.select(F.col(parent_column).alias("value")).distinct()
+        parts.append(counted("reference", column, values.join(known, "value", "left_anti"), F.sum("n")))
+    rules = [("not_null", c, F.col(c).isNull()) for c in not_null or []] + [
+        ("check", c, ~F.expr(condition)) for c, condition in (checks or {}).items()]
+    if rules:
+        counts = df.agg(*[count_true(broken).alias(f"r{i}") for i, (_, _, broken) in enumerate(rules)])
+        rows = F.array(*[F.struct(F.lit(name).alias("check_name"), F.lit(column).alias("column_names"),
+                                  F.col(f"r{i}").cast("long").alias("violations")) for i, (name, column, _) in enumerate(rules)])
+        parts.append(counts.select(F.inline(rows)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _key_text(cols: list[str]) -> F.Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 

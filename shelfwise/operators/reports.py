@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import count_true, ratio, round_money_ratio, round_ratio
 from shelfwise.operators.quality import PAIR, STOCK_KEY, snapshots_with_sales, stock_snapshots
+from shelfwise.session import checkpoint_root
 
 DEFAULT_GROWTH_SPLIT = "2024-07-01"
 DEFAULT_RISING_SPLIT = "2024-10-01"
@@ -26,6 +27,9 @@ def high_revenue_low_margin(sales: DataFrame, n: int = 15) -> DataFrame:
     """Products above the mean product revenue, lowest margin first (top ``n``)."""
     per_product = sales.groupBy("product_id").agg(
         F.sum("revenue").alias("total_revenue"), F.sum("profit").alias("total_profit"))
+    # written once, as both the mean and the report read it
+    checkpoint_root(sales.sparkSession)
+    per_product = per_product.checkpoint()
     mean_revenue = per_product.select(F.avg("total_revenue")).scalar()
     return (per_product.filter(F.col("total_revenue") > mean_revenue)
             .withColumn("margin_pct", round_money_ratio("total_profit", "total_revenue", 4))
@@ -66,12 +70,24 @@ def overstocked_products(inventory: DataFrame, sales: DataFrame, n: int = 15, pr
         .limit(n))
 
 
-def category_growth(sales: DataFrame, product: DataFrame, split: str = DEFAULT_GROWTH_SPLIT) -> DataFrame:
-    """Category revenue before and from ``split`` and its growth, fastest first."""
-    before = F.col("date") < F.lit(split).cast("date")
+def _around(split: str, window_days: int | None) -> tuple[F.Column, F.Column]:
+    """Whether ``date`` lies before or from ``split`` on, at most ``window_days`` away if given."""
+    day = F.lit(split).cast("date")
+    before, after = F.col("date") < day, F.col("date") >= day
+    if window_days is None:
+        return before, after
+    return before & (F.col("date") >= F.date_sub(day, window_days)), after & (F.col("date") < F.date_add(day, window_days))
+
+
+def category_growth(sales: DataFrame, product: DataFrame, split: str = DEFAULT_GROWTH_SPLIT,
+                    window_days: int | None = None) -> DataFrame:
+    """Category revenue before and from ``split`` and its growth, fastest first;
+    ``window_days`` compares two equal periods around it."""
+    before, after = _around(split, window_days)
+    sales = sales if window_days is None else sales.filter(before | after)
     per_product = sales.groupBy("product_id").agg(
         F.sum(F.when(before, F.col("revenue"))).alias("_h1"),
-        F.sum(F.when(~before, F.col("revenue"))).alias("_h2"))
+        F.sum(F.when(after, F.col("revenue"))).alias("_h2"))
     per_cat = (per_product.join(product.select("product_id", "category"), "product_id", "inner")
                .groupBy("category")
                .agg(F.coalesce(F.sum("_h1"), F.lit(0)).cast("decimal(24,2)").alias("h1_revenue"),
@@ -81,18 +97,19 @@ def category_growth(sales: DataFrame, product: DataFrame, split: str = DEFAULT_G
         .orderBy(F.col("growth_pct").desc_nulls_first(), F.col("category").asc_nulls_last()))
 
 
-def promotion_roi(promotions: DataFrame, sales: DataFrame, n: int = 15) -> DataFrame:
+def promotion_roi(promotions: DataFrame, sales: DataFrame, n: int | None = 15) -> DataFrame:
     """Profit on each promotion's tagged sales against its marketing cost (not an
-    incremental lift); best return first."""
+    incremental lift); the ``n`` best returns first, or all promotions unordered."""
     per_promo = (sales.filter(F.col("promotion_id").isNotNull())
                  .groupBy("promotion_id").agg(F.sum("profit").alias("promo_period_profit")))
     joined = per_promo.join(promotions.select("promotion_id", "product_id", "marketing_cost"), "promotion_id")
     roi = F.when(F.col("marketing_cost") != 0, round_money_ratio(
         F.col("promo_period_profit") - F.col("marketing_cost"), "marketing_cost", 3))
-    return (joined.select("promotion_id", "product_id", "marketing_cost",
-                          F.col("promo_period_profit").cast("decimal(24,2)"), roi.alias("roi"))
-            .orderBy(F.col("roi").desc_nulls_first(), F.col("promotion_id").asc())
-            .limit(n))
+    returns = joined.select("promotion_id", "product_id", "marketing_cost",
+                            F.col("promo_period_profit").cast("decimal(24,2)"), roi.alias("roi"))
+    if n is None:
+        return returns
+    return returns.orderBy(F.col("roi").desc_nulls_first(), F.col("promotion_id").asc()).limit(n)
 
 
 def supplier_performance(deliveries: DataFrame, supplier: DataFrame) -> DataFrame:
@@ -125,13 +142,14 @@ def supplier_ranking(deliveries: DataFrame, supplier: DataFrame) -> DataFrame:
 
 
 def rising_demand(sales: DataFrame, inventory: DataFrame, split: str = DEFAULT_RISING_SPLIT,
-                  n: int = 15) -> DataFrame:
+                  n: int = 15, window_days: int | None = None) -> DataFrame:
     """Products selling more units from ``split`` on than before it, with their
-    mean stock (all stores) from ``split`` on. Falling stock is not tested."""
-    recent = F.col("date") >= F.lit(split).cast("date")
+    mean stock (all stores) from ``split`` on. Falling stock is not tested.
+    ``window_days`` compares two equal periods around the split."""
+    prior, recent = _around(split, window_days)
     demand = (sales.groupBy("product_id")
               .agg(F.coalesce(F.sum(F.when(recent, F.col("quantity"))), F.lit(0)).cast("long").alias("recent_demand"),
-                   F.coalesce(F.sum(F.when(~recent, F.col("quantity"))), F.lit(0)).cast("long").alias("prior_demand"))
+                   F.coalesce(F.sum(F.when(prior, F.col("quantity"))), F.lit(0)).cast("long").alias("prior_demand"))
               .filter(F.col("recent_demand") > F.col("prior_demand")))
     stock = (stock_snapshots(inventory).filter(recent).groupBy("product_id")
              .agg(ratio(F.sum("closing_stock"), F.count("closing_stock")).alias("recent_avg_stock")))

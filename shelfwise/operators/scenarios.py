@@ -9,7 +9,6 @@ from shelfwise.functions.distributions import normal_quantile_udf
 
 ELASTICITY = 1.5
 HORIZON_DAYS = 30
-MAX_SCENARIOS = 100_000
 
 
 def scenario_projection(sales: DataFrame, product: DataFrame, scenarios: DataFrame,
@@ -19,13 +18,9 @@ def scenario_projection(sales: DataFrame, product: DataFrame, scenarios: DataFra
 
     The per-product mean and sample deviation of daily units are computed once
     (per store-day rows, not chain-wide). The result is by definition the
-    product of products and scenarios; the scenario table is small and its size
-    is checked before it is broadcast, and its normal quantiles are computed once
-    per scenario row rather than per output row.
+    product of products and scenarios, of any number; Spark picks the join. Normal
+    quantiles are computed once per scenario row rather than per output row.
     """
-    n = scenarios.count()
-    if n > MAX_SCENARIOS:
-        raise ValueError(f"{n} scenarios exceed the broadcast bound of {MAX_SCENARIOS}")
     stats = (sales.groupBy("product_id")
              .agg(F.avg(F.col("quantity").cast("double")).alias("_m"),
                   F.stddev_samp(F.col("quantity").cast("double")).alias("_s"))
@@ -33,7 +28,7 @@ def scenario_projection(sales: DataFrame, product: DataFrame, scenarios: DataFra
                                   F.col("cost_price").cast("double").alias("_cost")), "product_id", "inner"))
     sc = scenarios.select("scenario_id", "demand_growth", "discount", "lead_time",
                           normal_quantile_udf(F.col("service_level")).alias("_z"))
-    crossed = stats.join(F.broadcast(sc), how="cross")
+    crossed = stats.crossJoin(sc)
     demand = F.col("_m") * (1 + F.col("demand_growth")) * (1 + F.lit(elasticity) * F.col("discount"))
     safety = F.col("_z") * F.col("_s") * F.sqrt(F.col("lead_time").cast("double"))
     price = F.col("_list") * (1 - F.col("discount"))

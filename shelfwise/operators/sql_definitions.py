@@ -310,7 +310,8 @@ FROM rows r LEFT JOIN win w ON r.date = w.date AND r.store_id = w.store_id AND r
 """
 
 PRICE_SALES_SQL = """
-WITH mv AS (SELECT DISTINCT date, store_id, product_id, sold AS quantity FROM fact_inventory WHERE sold <> 0),
+WITH mv AS (SELECT DISTINCT date, store_id, product_id, sold AS quantity FROM fact_inventory
+       WHERE sold IS DISTINCT FROM 0),
 win AS (
   SELECT m.date, m.store_id, m.product_id, max(p.promotion_id) AS promotion_id,
          arg_max(p.discount_pct, p.promotion_id) AS discount_pct
@@ -362,7 +363,8 @@ w2 AS (SELECT *, walk - least(0, min(walk) OVER r) + coalesce(received, 0) AS cl
        FROM w1 WINDOW r AS (PARTITION BY store_id, product_id ORDER BY date ROWS UNBOUNDED PRECEDING)),
 w3 AS (SELECT *, coalesce(lag(closing_stock) OVER (PARTITION BY store_id, product_id ORDER BY date), initial_stock)
                  AS opening_stock FROM w2)
-SELECT date, store_id, product_id, opening_stock, received, least(demand, opening_stock) AS sold, closing_stock,
+SELECT date, store_id, product_id, opening_stock, received, CASE WHEN opening_stock IS NOT NULL THEN least(demand, opening_stock) END AS sold,
+       closing_stock,
        demand > opening_stock AS stockout_flag
 FROM w3
 """

@@ -89,6 +89,14 @@ FACT_INVENTORY = _schema(
     ("stockout_flag", T.BooleanType()),
 )
 
+# Units asked for, served or not. Not part of the star schema, so it has no load rules.
+FACT_DEMAND = _schema(
+    ("date", T.DateType()),
+    ("store_id", T.StringType()),
+    ("product_id", T.StringType()),
+    ("demand", T.IntegerType()),
+)
+
 FACT_ORDERS = _schema(
     ("order_id", T.StringType()),
     ("supplier_id", T.StringType()),
@@ -135,6 +143,7 @@ DECLARED_SCHEMAS: dict[str, T.StructType] = {
     **SOURCE_SCHEMAS,
     "fact_sales": FACT_SALES,
     "dim_date": DIM_DATE,
+    "fact_demand": FACT_DEMAND,
 }
 
 STAR_TABLES = [
