@@ -3,7 +3,7 @@
 Each line is normalised (letter case and blanks) and cut into short phrases
 after words that a hash picks out. The cuts depend on the words alone, so a
 passage yields the same phrases whether it fills a line or was pasted into the
-middle of one. Digests of a few phrases in a row are grouped over the whole
+middle of one. Digests of a dozen words or more are grouped over the whole
 corpus; the occurrence in the lowest-ranked document stays, and every other
 occurrence that is long enough is removed. Offsets always refer to the original
 text.
@@ -24,9 +24,9 @@ from shelfwise.session import work_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLANKS = " \t\n\x0b\x0c\r"
-CUT_EVERY = 6  # words in a phrase, on average
-IN_A_ROW = 3  # phrases under one digest, so that no common turn of phrase counts as a repeat
-MIN_WORDS = 25
+CUT_EVERY = 5  # words in a phrase, on average
+DIGEST_WORDS = 12  # words under one digest at least, so that no common turn of phrase counts as a repeat
+MIN_WORDS = 20
 
 
 def phrases(text: str) -> list[tuple[int, int, list[bytes]]]:
@@ -47,17 +47,31 @@ def phrases(text: str) -> list[tuple[int, int, list[bytes]]]:
     return found
 
 
-def digests(text: str | None) -> list[int]:
-    """One digest for each ``IN_A_ROW`` consecutive phrases, by the position of the first."""
-    lines = [b" ".join(words) for _, _, words in phrases(text or "")]
-    hashed = (xxhash.xxh3_64_intdigest(b" ".join(unit)) for unit in zip(*(lines[i:] for i in range(IN_A_ROW))))
-    return [h - (1 << 64) if h >> 63 else h for h in hashed]
+def reaches(units: list[tuple[int, int, list[bytes]]]) -> list[int]:
+    """For each phrase, the phrase after the last one that its digest covers; 0 where too few words follow."""
+    found, end, words = [], 0, 0
+    for start, (_, _, own) in enumerate(units):
+        while words < DIGEST_WORDS and end < len(units):
+            words += len(units[end][2])
+            end += 1
+        found.append(end if words >= DIGEST_WORDS else 0)
+        words -= len(own)
+    return found
+
+
+def digests(text: str | None) -> list[int | None]:
+    """The digest that starts at each phrase, or None."""
+    units = phrases(text or "")
+    lines = [b" ".join(words) for _, _, words in units]
+    hashed = (xxhash.xxh3_64_intdigest(b" ".join(lines[i:end])) if end else None for i, end in enumerate(reaches(units)))
+    return [h - (1 << 64) if h is not None and h >> 63 else h for h in hashed]
 
 
 def without(text: str, repeated: list[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
     """The text without its repeated runs of ``min_words`` or more, and their [start, end) offsets."""
     units = phrases(text)
-    covered = sorted({i + k for i in repeated for k in range(IN_A_ROW)})
+    ends = reaches(units)
+    covered = sorted({k for i in repeated for k in range(i, ends[i])})
     spans, kept, at = [], [], 0
     while covered:
         n = next((k for k in range(1, len(covered)) if covered[k] != covered[0] + k), len(covered))
@@ -92,14 +106,15 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     which include NULL and empty ones. Rows with the same id and text count as one
     document and are cleaned alike. A column named ``removed_spans`` is replaced.
     """
-    key = F.xxhash64("doc_id", "text").alias("key")
-    units = stage(documents.select("doc_id", key, _digests("text").alias("digests")),
+    # a short tag tells apart texts that share an id
+    tag = F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short").alias("tag")
+    units = stage(documents.select("doc_id", tag, _digests("text").alias("digests")),
                   work_folder(documents.sparkSession, "phrases"))
-    units = units.select("doc_id", "key", F.posexplode("digests").alias("at", "digest"))
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "at")
+    units = units.select("doc_id", "tag", F.posexplode("digests").alias("at", "digest")).where("digest IS NOT NULL")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "tag", "at")
     seen = units.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(rank).alias("first")).where("n > 1")
-    repeated = (units.select("digest", "key", "at").join(seen, "digest")
-                .where("NOT (key = first.key AND at = first.at)").groupBy("key").agg(F.collect_list("at").alias("repeated")))
+    repeated = (units.join(seen, "digest").where("NOT (doc_id <=> first.doc_id AND tag = first.tag AND at = first.at)")
+                .groupBy(F.col("doc_id").alias("id"), F.col("tag").alias("id_tag")).agg(F.collect_list("at").alias("repeated")))
 
     @F.pandas_udf(_CLEANED)
     def cleaned(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
@@ -108,7 +123,8 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     columns = [c for c in documents.columns if c != "removed_spans"]
     rest = F.struct(F.lit(None).alias("_"), *[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest")
-    found = documents.select(rest, "text", key).join(repeated, "key", "left")
+    found = documents.select(rest, "text", "doc_id", tag).join(
+        repeated, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tag") == F.col("id_tag")), "left")
     found = found.select("rest", cleaned("text", "repeated").alias("cleaned"))
     return found.select(*[(F.col("cleaned") if c == "text" else F.col("rest")).getField(c).alias(c) for c in columns],
                         F.col("cleaned.removed").alias("removed_spans"))
