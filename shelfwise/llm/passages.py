@@ -1,18 +1,21 @@
-"""Removal of passages that repeat across documents, by hashing units of lines.
-
-Each line is normalised (letter case and blanks) and cut into short phrases
-after words that a hash picks out. The cuts depend on the words alone, so a
-passage yields the same phrases whether it fills a line or was pasted into the
-middle of one. Digests of a dozen words or more are grouped over the whole
-corpus; the occurrence in the lowest-ranked document stays, and every other
-occurrence that is long enough is removed. Offsets always refer to the original
-text.
+"""Removal of passages that repeat across documents, exact to the word.
+
+A passage repeats where ``min_words`` words in a row, but for letter case and
+blanks, stand at two places of the corpus. Comparing every such window would need
+a row for each word, so it is done in two steps. Each window first names an
+anchor, the few words in it whose digest is smallest; equal windows name equal
+anchors, and neighbouring windows mostly share one. Only windows whose anchor
+occurs more than once are then compared in full. The occurrence in the
+lowest-ranked document stays, and the words of all others are removed. Offsets
+always refer to the original text.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,72 +27,60 @@ from shelfwise.session import work_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLANKS = " \t\n\x0b\x0c\r"
-CUT_EVERY = 5  # words in a phrase, on average
-DIGEST_WORDS = 12  # words under one digest at least, so that no common turn of phrase counts as a repeat
+ANCHOR_WORDS = 8
 MIN_WORDS = 20
+CACHED_WORDS = 200_000
 
 
-def phrases(text: str) -> list[tuple[int, int, list[bytes]]]:
-    """(start, end, lower-case words) of each phrase in order; offsets count characters."""
-    found, offset = [], 0
-    for line in text.split("\n"):
-        start, words = 0, []
-        for match in WORD.finditer(line):
-            if not words:
-                start = match.start()
-            words.append(match.group().lower().encode())
-            if xxhash.xxh32_intdigest(words[-1]) % CUT_EVERY == 0:
-                found.append((offset + start, offset + match.end(), words))
-                words = []
-        if words:
-            found.append((offset + start, offset + match.end(), words))
-        offset += len(line) + 1
-    return found
-
-
-def reaches(units: list[tuple[int, int, list[bytes]]]) -> list[int]:
-    """For each phrase, the phrase after the last one that its digest covers; 0 where too few words follow."""
-    found, end, words = [], 0, 0
-    for start, (_, _, own) in enumerate(units):
-        while words < DIGEST_WORDS and end < len(units):
-            words += len(units[end][2])
-            end += 1
-        found.append(end if words >= DIGEST_WORDS else 0)
-        words -= len(own)
-    return found
-
-
-def digests(text: str | None) -> list[int | None]:
-    """The digest that starts at each phrase, or None."""
-    units = phrases(text or "")
-    lines = [b" ".join(words) for _, _, words in units]
-    hashed = (xxhash.xxh3_64_intdigest(b" ".join(lines[i:end])) if end else None for i, end in enumerate(reaches(units)))
-    return [h - (1 << 64) if h is not None and h >> 63 else h for h in hashed]
+@lru_cache(CACHED_WORDS)
+def _word(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.encode())
+
+
+def runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A digest of each run of ``length`` words."""
+    found = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for k in range(length if len(found) else 0):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + words[k:k + len(found)]
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xD6E8FEB86659FD93)
+    return (found ^ found >> np.uint64(32)).view(np.int64)
+
+
+def anchors(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests of the text's windows, digests of its anchors, and the number of each window's anchor."""
+    words = np.array([_word(w) for w in WORD.findall((text or "").lower())], np.uint64)
+    windows = runs(words, min_words)
+    if not len(windows):
+        return windows, windows, windows
+    short = runs(words, min(ANCHOR_WORDS, min_words))
+    near = np.lib.stride_tricks.sliding_window_view(short, len(short) - len(windows) + 1)
+    places, named = np.unique(near.argmin(axis=1) + np.arange(len(windows)), return_inverse=True)
+    return windows, short[places], named
 
 
 def without(text: str, repeated: list[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without its repeated runs of ``min_words`` or more, and their [start, end) offsets."""
-    units = phrases(text)
-    ends = reaches(units)
-    covered = sorted({k for i in repeated for k in range(i, ends[i])})
+    """The text without the windows that start at the words ``repeated``, and the [start, end) offsets of what went."""
+    words = [match.span() for match in WORD.finditer(text)]
+    found: list[list[int]] = []
+    for first in sorted(repeated):
+        if found and first <= found[-1][1]:
+            found[-1][1] = first + min_words
+        else:
+            found.append([first, first + min_words])
     spans, kept, at = [], [], 0
-    while covered:
-        n = next((k for k in range(1, len(covered)) if covered[k] != covered[0] + k), len(covered))
-        run, covered = units[covered[0]:covered[0] + n], covered[n:]
-        if sum(len(words) for _, _, words in run) >= min_words:
-            start, end = run[0][0], run[-1][1]
-            spans.append((start, end))
-            kept.append(text[at:start])
-            at = end
-            while at < len(text) and text[at] in BLANKS and (start == 0 or text[start - 1] in BLANKS):
-                at += 1
+    for first, end in found:
+        start, end = words[first][0], words[end - 1][1]
+        spans.append((start, end))
+        kept.append(text[at:start])
+        at = end
+        while at < len(text) and text[at] in BLANKS and (start == 0 or text[start - 1] in BLANKS):
+            at += 1
     return "".join([*kept, text[at:]]), spans
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _digests(texts: pd.Series) -> pd.Series:
-    return pd.Series([digests(t) for t in texts], dtype=object)
-
+_WINDOWS = T.StructType([T.StructField("at", T.ArrayType(T.IntegerType())),
+                         T.StructField("window", T.ArrayType(T.LongType()))])
 
 _CLEANED = T.StructType([
     T.StructField("text", T.StringType()),
@@ -106,15 +97,42 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     which include NULL and empty ones. Rows with the same id and text count as one
     document and are cleaned alike. A column named ``removed_spans`` is replaced.
     """
+    spark = documents.sparkSession
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def named(texts: pd.Series) -> pd.Series:
+        return pd.Series([anchors(t, min_words)[1] for t in texts], dtype=object)
+
+    @F.pandas_udf(_WINDOWS)
+    def compared(texts: pd.Series, shared: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, numbers in zip(texts, shared):
+            windows, _, anchor = anchors(text, min_words)
+            at = np.flatnonzero(np.isin(anchor, numbers))
+            rows.append((at.astype(np.int32), windows[at]))
+        return pd.DataFrame(rows, columns=["at", "window"])
+
     # a short tag tells apart texts that share an id
     tag = F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short").alias("tag")
-    units = stage(documents.select("doc_id", tag, _digests("text").alias("digests")),
-                  work_folder(documents.sparkSession, "phrases"))
-    units = units.select("doc_id", "tag", F.posexplode("digests").alias("at", "digest")).where("digest IS NOT NULL")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "tag", "at")
-    seen = units.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(rank).alias("first")).where("n > 1")
-    repeated = (units.join(seen, "digest").where("NOT (doc_id <=> first.doc_id AND tag = first.tag AND at = first.at)")
-                .groupBy(F.col("doc_id").alias("id"), F.col("tag").alias("id_tag")).agg(F.collect_list("at").alias("repeated")))
+
+    def beside(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+        """``rows`` of documents with the ``places`` (id, id_tag, at) of each as a list."""
+        lists = places.groupBy("id", "id_tag").agg(F.collect_list("at").alias("places"))
+        return rows.join(lists, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tag") == F.col("id_tag")), how)
+
+    own = [F.col("doc_id").alias("id"), F.col("tag").alias("id_tag")]
+    found = stage(documents.select("doc_id", tag, named("text").alias("anchors")), work_folder(spark, "anchors"))
+    found = found.select(*own, F.posexplode("anchors").alias("at", "anchor"))
+    shared = found.join(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
+    texts = beside(documents.select("doc_id", "text", tag), shared, "inner")
+    windows = stage(texts.select("id", "id_tag", compared("text", "places").alias("found")), work_folder(spark, "windows"))
+    windows = windows.select("id", "id_tag", F.explode(F.arrays_zip("found.at", "found.window")).alias("w")).select(
+        "id", "id_tag", "w.at", "w.window")
+    first = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(
+        F.struct(F.col("id").isNull(), "id", "id_tag", "at")).alias("first")).where("n > 1")
+    # what overlaps the first occurrence, as in one word said over and over, is no other occurrence
+    repeated = windows.join(first, "window").where(
+        f"NOT (id <=> first.id AND id_tag = first.id_tag AND at < first.at + {min_words})")
 
     @F.pandas_udf(_CLEANED)
     def cleaned(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
@@ -123,8 +141,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     columns = [c for c in documents.columns if c != "removed_spans"]
     rest = F.struct(F.lit(None).alias("_"), *[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest")
-    found = documents.select(rest, "text", "doc_id", tag).join(
-        repeated, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tag") == F.col("id_tag")), "left")
-    found = found.select("rest", cleaned("text", "repeated").alias("cleaned"))
+    found = beside(documents.select(rest, "text", "doc_id", tag), repeated, "left").select(
+        "rest", cleaned("text", "places").alias("cleaned"))
     return found.select(*[(F.col("cleaned") if c == "text" else F.col("rest")).getField(c).alias(c) for c in columns],
                         F.col("cleaned.removed").alias("removed_spans"))

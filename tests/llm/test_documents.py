@@ -138,6 +138,28 @@ def test_repeated_passage_is_cut_and_offsets_are_original(spark):
         assert " ".join(rows[i]["text"].split()) == " ".join((texts[i][:span["start"]] + texts[i][span["end"]:]).split())
 
 
+def test_repeated_passages_go_to_the_word(spark):
+    draw = random.Random(11)
+
+    def prose(n):
+        return ["".join(draw.choices("abdeginorstu", k=draw.randint(4, 9))) for _ in range(n)]
+
+    pasted = [prose(n) for n in (19, 20, 21, 25, 33, 51, 80) for _ in range(4)]
+    texts = [" ".join(prose(30) + p + prose(30)) for p in pasted + pasted]
+    texts += [" ".join(pasted[9][:12] + prose(9)), "again " * 70, " ".join(prose(24) * 3)]
+    rows = sorted(passages.remove_repeats(documents(spark, texts)).collect(), key=lambda r: r["doc_id"])
+    first = {}
+    for row, text in zip(rows, texts):
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - 19):
+            doc, place = first.setdefault(tuple(words[at:at + 20]), (row["doc_id"], at))
+            if doc != row["doc_id"] or at >= place + 20:
+                gone |= set(range(at, at + 20))
+        assert row["text"].split() == [w for i, w in enumerate(words) if i not in gone]
+    assert [len(r["text"].split()) for r in rows[len(pasted) + 4:2 * len(pasted)]] == [60] * (len(pasted) - 4)
+
+
 def test_packing_places_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
