@@ -77,6 +77,22 @@ def test_license_statements(spark):
     assert apache["text"][apache["found"][0]["start"]:apache["found"][0]["end"]] == "Licensed under the  APACHE License, Version 2.0"
 
 
+def test_similar_licenses_are_told_apart():
+    scan = licenses.Scanner(licenses.TEMPLATES, licenses.MIN_COVERAGE).scan
+    for text, name in {
+            "Released under the BSD License.": "BSD statement", "Licensed under the MIT License.": "MIT statement",
+            "Licensed under CC BY 4.0.": "CC-BY-4.0 statement", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0 statement",
+            "Licensed under CC BY 2.5.": None, "Released under the Zlib License.": None,
+            "Licensed under the Apache License, Version 1.1.": None, "Released under CC0 1.0.": "CC0-1.0 release",
+            "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 statement",
+            "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0 statement",
+            "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0 statement",
+            "This work is licensed under the GNU Lesser General Public License, version 2.": None}.items():
+        assert [hit[0] for hit in scan(f"Some words before. {text} And a few more after it.")] == [name] * (name is not None), text
+    for name, text in licenses.TEMPLATES.items():
+        assert [hit[:2] for hit in scan(text.replace("{", "").replace("}", ""))] == [(name, 1.0)]
+
+
 def test_pieces_equal_the_library_and_decode_back(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [None, "", " ", " two  spaces ", "Line\nfeed\tand tab", "Größe naïve 漢字 😀", "a" * 500, "unbelievable internationalisation"]
