@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 import xxhash
@@ -25,6 +26,7 @@ from shelfwise.plans.storage import stage
 from shelfwise.session import work_folder
 
 LONG = 5  # tokens that a substring must have to count as boilerplate
+LONG_IN_BODY = 50  # the same within a block that may be part of an unmarked article
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -41,7 +43,7 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-ARTICLE, AROUND, FURNITURE = 0, 1, 2
+ARTICLE, AROUND, FURNITURE, BODY = 0, 1, 2, 3  # BODY: open text of a page without an article
 
 
 def blocks(page: str | None) -> Iterator[tuple[int, str]]:
@@ -87,11 +89,13 @@ def _marks_furniture(attributes: str) -> bool:
 
 
 def streams(page: str | None) -> list[list[tuple[int, str]]]:
-    """The runs of blocks outside the article, in page order."""
+    """The runs of blocks outside the article, in page order; one run of BODY and FURNITURE where there is no article."""
     found: list[list[tuple[int, str]]] = [[]]
-    for kind, text in blocks(page):
+    held = list(blocks(page))
+    around = AROUND if any(kind == ARTICLE for kind, _ in held) else BODY
+    for kind, text in held:
         if kind != ARTICLE:
-            found[-1].append((kind, text))
+            found[-1].append((around if kind == AROUND else kind, text))
         elif found[-1]:
             found.append([])
     return [stream for stream in found if stream]
@@ -104,12 +108,20 @@ def suffixes(stream: list[tuple[int, str]]) -> list[int]:
 
 
 def unique_runs(stream: list[tuple[int, str]], repeated: set[int]) -> list[str]:
-    """Text of the stream's blocks without repeated substrings and without marked furniture; "" where nothing is left."""
+    """Text of the stream's blocks without repeated substrings and without marked furniture; "" where nothing is left.
+
+    Sentences of different articles share short substrings, so a BODY block loses
+    only very long ones, unless it is repeated as a whole.
+    """
     covered = {i + k for i, digest in enumerate(suffixes(stream)) if digest in repeated for k in range(LONG)}
     at, left = 0, []
     for kind, text in stream:
-        words = text.split()
-        left.append("" if kind == FURNITURE else " ".join(w for i, w in enumerate(words, at) if i not in covered))
+        words, kept = text.split(), []
+        for repeats, run in groupby(enumerate(words, at), lambda word: word[0] in covered):
+            run = [word for _, word in run]
+            if not repeats or kind == BODY and len(run) < min(LONG_IN_BODY, len(words)):
+                kept += run
+        left.append("" if kind == FURNITURE else " ".join(kept))
         at += len(words)
     return left
 
@@ -170,12 +182,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     name = F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")).alias("host")
     page = F.xxhash64("page_id", "html").alias("page")
     around = pages.select("page_id", page, name, F.posexplode(_streams("html")).alias("place", "stream"))
-    found = stage(around.groupBy("host", "stream").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")),
+    # pages without a marked article that share their longest block are copies of one article and count as one page
+    body = F.filter("stream", lambda block: block["kind"] == BODY)
+    longest = F.array_max(F.transform(body, lambda block: F.struct(F.length(block["text"]), block["text"].alias("text"))))
+    source = F.when(F.size(body) > 0, F.xxhash64(longest["text"])).otherwise(F.xxhash64("page_id"))
+    found = stage(around.groupBy("host", "stream").agg(F.min(source).alias("first"), F.max(source).alias("last")),
                   work_folder(spark, "streams"))
     array = found.select("host", "stream", "first", "last", F.explode(_suffixes("stream")).alias("suffix"))
     common = (array.groupBy("host", "suffix").agg(F.min("first").alias("first"), F.max("last").alias("last"))
               .where("first <> last").select("host", "suffix"))
-    open_streams = F.exists("stream", lambda block: block["kind"] == AROUND)
+    open_streams = F.exists("stream", lambda block: block["kind"] != FURNITURE)
     covered = (array.where(open_streams).join(common, ["host", "suffix"]).groupBy("host", "stream")
                .agg(F.collect_set("suffix").alias("repeated")))
     runs = found.where(open_streams).join(covered, ["host", "stream"], "left").select(

@@ -29,6 +29,18 @@ def test_text_around_articles_loses_what_repeats(spark):
     assert found[9] == "read more of our best stories every single day here"
 
 
+def test_unmarked_articles_stay_whole(spark):
+    menu = "<p>Home</p><p>News from all over the world today</p>"
+    shared = "the minister said on Monday that"
+    stories = [f"In town {i} {shared} road {i} would be closed for {i + 2} weeks because of works" for i in range(6)]
+    rows = [(i, f"http://d.example/{i}", f"<body>{menu}<p>{story}</p></body>") for i, story in enumerate(stories)]
+    rows += [(10, "http://d.example/10", rows[0][2]), (11, "http://d.example/11", f"<body>{menu}<p>{stories[1]}</p><p>Print</p></body>")]
+    found = {r["page_id"]: r["text"] for r in
+             pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(6)] == stories
+    assert found[10] == stories[0] and found[11] == stories[1] + "\nPrint"
+
+
 def test_url_rules_and_mined_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     cases = [("http://X.example.net/en/1?q", "x.example.net", "/en/1", "example.net/en/", "allow"),
