@@ -30,6 +30,7 @@ LONG_IN_BODY = 50  # the same within a block that may be part of an unmarked art
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ARTICLE_START = re.compile(r"<(?:article|main)[\s/>]", re.I)
 # Elements whose content is not text of the page.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "object"}
 # Elements and class, id or role words that mark menus, sidebars, notices, adverts, forms and comments.
@@ -38,6 +39,7 @@ _FURNITURE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrum
                     "complementary", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav",
                     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar",
                     "social", "sponsor", "sponsored", "subscribe"}
+_COMMENT_WORDS = {"comment", "comments", "disqus"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
            "wbr"}
@@ -49,7 +51,7 @@ ARTICLE, AROUND, FURNITURE, BODY = 0, 1, 2, 3  # BODY: open text of a page witho
 def blocks(page: str | None) -> Iterator[tuple[int, str]]:
     """(kind, text) of each block that holds text, in page order; kind is ARTICLE, AROUND or FURNITURE."""
     page, at, text, kind = page or "", 0, [], AROUND
-    articles, skipped, depth = 0, "", 0
+    articles, skipped, depth, seen = 0, "", 0, False
     while True:
         mark = _MARKUP.search(page, at)
         text.append(page[at:mark.start() if mark else len(page)])
@@ -77,15 +79,38 @@ def blocks(page: str | None) -> Iterator[tuple[int, str]]:
             articles += name in ("article", "main")
             if name == skipped:
                 depth += 1
-            elif not skipped and (name in _FURNITURE or name == "header" and not articles or _marks_furniture(mark[3])):
-                skipped, depth = name, 1
+            elif not skipped and (name in _FURNITURE or name == "header" and not articles or _marks_furniture(name, mark[3])):
+                # a wrapper's class may speak of the sidebar beside its article; comments are often marked as articles
+                wraps = name not in _FURNITURE - {"form"} and _holds_article(page, at, name)
+                if not wraps or seen and _words(mark[3]) & _COMMENT_WORDS:
+                    skipped, depth = name, 1
+            seen |= not skipped and name in ("article", "main")
         kind = FURNITURE if skipped else ARTICLE if articles else AROUND
 
 
-def _marks_furniture(attributes: str) -> bool:
-    return bool(attributes) and any(
-        word in _FURNITURE_WORDS for found in _ATTRIBUTE.findall(attributes)
-        for word in re.split(r"[\s_-]+", "".join(found[1:]).lower()))
+def _words(attributes: str) -> set[str]:
+    """The words of an element's class, id and role."""
+    return {word for found in _ATTRIBUTE.findall(attributes or "") for word in re.split(r"[\s_-]+", "".join(found[1:]).lower())}
+
+
+def _marks_furniture(name: str, attributes: str) -> bool:
+    return name not in ("html", "body", "main", "article") and bool(_words(attributes) & _FURNITURE_WORDS)
+
+
+def _holds_article(page: str, at: int, name: str) -> bool:
+    """Whether an article or main element starts within the element ``name`` whose content starts at ``at``."""
+    if not _ARTICLE_START.search(page, at):
+        return False
+    depth = 1
+    for mark in _MARKUP.finditer(page, at):
+        inner = (mark[2] or "").lower()
+        if inner in ("article", "main") and not mark[1]:
+            return True
+        if inner == name:
+            depth += -1 if mark[1] else 1
+            if not depth:
+                return False
+    return False
 
 
 def streams(page: str | None) -> list[list[tuple[int, str]]]:

@@ -29,6 +29,16 @@ def test_text_around_articles_loses_what_repeats(spark):
     assert found[9] == "read more of our best stories every single day here"
 
 
+def test_wrappers_of_articles_are_no_furniture():
+    article = "<article class='post has-sidebar'><p>Story</p></article>"
+    for page in (f"<body class='has-sidebar'>{article}</body>", f"<div class='content no-sidebar'><div>{article}</div></div>",
+                 f"<form id=page>{article}</form>", f"<main id=nav-target>{article}</main>"):
+        page += "<div class=sidebar><div>Menu</div></div><div id=comments><article>First!</article></div>"
+        assert pages.assemble(page, {}) == "Story"
+    assert pages.assemble("<body class='has-sidebar'><p>Story</p>", {0: ["Story"]}) == "Story"
+    assert pages.streams("<body class='has-sidebar'><p>Story</p>") == [[(pages.BODY, "Story")]]
+
+
 def test_unmarked_articles_stay_whole(spark):
     menu = "<p>Home</p><p>News from all over the world today</p>"
     shared = "the minister said on Monday that"
