@@ -9,6 +9,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.plans.storage import stage
+from shelfwise.session import work_folder
+
 BLOCK, ALLOW = "block", "allow"
 LABEL = "label=block"  # an item that no URL token can equal, as tokens hold no "="
 
@@ -47,22 +50,38 @@ def tokens(url: str = "url") -> Column:
     return F.array_distinct(F.filter(words, lambda w: (w != "") & ~w.rlike("^[0-9]+$")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_urls: int = 20, min_confidence: float = 0.8) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = 20, min_confidence: float = 0.8) -> DataFrame:
     """Token combinations that foretell a blocked URL: tokens, rarest.
 
-    ``labelled`` has ``tokens`` and ``blocked``. FP-growth finds the combinations
-    in at least ``min_support`` of the URLs and in ``min_urls`` of them; those stay
-    whose URLs are blocked with ``min_confidence``. ``rarest`` is the token under
-    which a rule is filed.
+    ``labelled`` has ``tokens`` and ``blocked``. A combination is a rule if it is in
+    ``min_urls`` blocked URLs and its URLs are blocked with ``min_confidence``,
+    however many URLs there are. Exact counts give the rules of one token. FP-growth
+    finds longer ones among the tokens that are blocked often enough and are no rule
+    themselves; with any other token there is no rule, or none that adds a URL.
+    ``rarest`` is the token under which a rule is filed.
     """
-    min_support = min(1.0, max(min_support, min_urls / max(labelled.count(), 1)))
-    basket = F.when(F.col("blocked"), F.array_union("tokens", F.array(F.lit(LABEL)))).otherwise(F.col("tokens"))
-    model = FPGrowth(itemsCol="basket", minSupport=min_support, minConfidence=min_confidence).fit(labelled.select(basket.alias("basket")))
-    found = model.associationRules.where(F.col("consequent")[0] == LABEL).select("antecedent")
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    filed = (found.select("antecedent", F.explode("antecedent").alias("token")).join(single, "token")
+    known = stage(labelled.select(F.monotonically_increasing_id().alias("id"), "tokens", "blocked"),
+                  work_folder(labelled.sparkSession, "labelled-urls"))
+    each = known.select("id", "blocked", F.explode("tokens").alias("token"))
+    counts = each.groupBy("token").agg(F.count(F.lit(1)).alias("freq"), F.count_if("blocked").alias("bad"))
+    counts = stage(counts.where(F.col("bad") >= min_urls), work_folder(labelled.sparkSession, "url-tokens"))
+    alone = F.col("bad") >= min_confidence * F.col("freq")
+    single, mixed = counts.where(alone), counts.where(~alone)
+    # FP-growth holds its frequent items on every machine anyway; a shuffle by token would send a common one to one task
+    baskets = (each.join(F.broadcast(mixed.select("token")), "token").groupBy("id", "blocked")
+               .agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1))
+    basket = F.when(F.col("blocked"), F.array_append("tokens", F.lit(LABEL))).otherwise(F.col("tokens"))
+    baskets = stage(baskets.select(basket.alias("basket")), work_folder(labelled.sparkSession, "url-baskets"))
+    rules = single.select(F.array("token").alias("tokens"), F.col("token").alias("rarest"))
+    n = baskets.count()
+    if n < min_urls:
+        return rules
+    # half a URL less, so that rounding never asks for one more
+    model = FPGrowth(itemsCol="basket", minSupport=(min_urls - 0.5) / n, minConfidence=min_confidence).fit(baskets)
+    found = model.associationRules.where(F.col("consequent")[0] == LABEL).where(F.size("antecedent") > 1).select("antecedent")
+    filed = (found.select("antecedent", F.explode("antecedent").alias("token")).join(mixed, "token")
              .groupBy("antecedent").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest")))
-    return filed.select(F.col("antecedent").alias("tokens"), "rarest")
+    return rules.unionByName(filed.select(F.col("antecedent").alias("tokens"), "rarest"))
 
 
 def foretold(urls: DataFrame, rules: DataFrame) -> DataFrame:

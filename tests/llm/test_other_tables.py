@@ -67,6 +67,17 @@ def test_url_rules_and_mined_rules(spark):
     assert unlabelled.where("rule IS NULL AND verdict = 'block'").count() == 0
 
 
+def test_rules_do_not_depend_on_the_number_of_urls(spark):
+    bad = [(["bad", "example"], True)] * 25 + [(["pills", "shop", "example"], True)] * 25
+    fine = [(["pills", "example"], False), (["shop", "example"], False)] * 40
+    for others in (0, 60_000):
+        more = spark.range(others).select(F.array(F.lit("example"), F.lit("other")).alias("tokens"), F.lit(False).alias("blocked"))
+        rules = urls.mine_rules(spark.createDataFrame(bad + fine, "tokens array<string>, blocked boolean").unionByName(more))
+        found = {frozenset(r["tokens"]) for r in rules.collect()}
+        assert {frozenset(["bad"]), frozenset(["pills", "shop"])} <= found
+        assert all({"bad"} <= tokens or {"pills", "shop"} <= tokens for tokens in found)
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(4000, 16)) * draw.uniform(0.5, 2, (4000, 1)) + 3 * draw.normal(size=(20, 16))[draw.integers(0, 20, 4000)]
