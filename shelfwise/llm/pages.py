@@ -2,19 +2,18 @@
 
 A page is read as blocks of text in page order. Blocks of its article are kept.
 What lies around the article (or the whole body, where no article is marked) is
-a stream of tokens that may be content or furniture. A suffix array over all
-streams of a host tells which: substrings that stand on several pages are
-boilerplate, and only the runs between them remain. The array is distributed:
-suffixes are dealt by their first tokens, so that suffixes with a long common
-start meet, however many pages a host has.
+a stream of tokens that may be content or furniture. Substrings that stand on
+several pages of a host are boilerplate, and only the runs between them remain.
+They are found by digests of substrings of a fixed least length, grouped per
+host: a longer repeat consists of such substrings, so no suffix has to be sorted.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import groupby
 
 import pandas as pd
 import xxhash
@@ -126,27 +125,33 @@ def streams(page: str | None) -> list[list[tuple[int, str]]]:
     return [stream for stream in found if stream]
 
 
-def suffixes(stream: list[tuple[int, str]]) -> list[int]:
-    """A digest of the first ``LONG`` tokens of each suffix that has as many."""
-    words = [word.encode() for _, text in stream for word in text.split()]
-    return [xxhash.xxh3_64_intdigest(b" ".join(words[i:i + LONG])) - (1 << 63) for i in range(len(words) - LONG + 1)]
+def substrings(stream: list[tuple[int, str]]) -> list[tuple[int, int, int]]:
+    """(first token, token after the last, digest) of each substring that is boilerplate if it repeats.
 
+    These are runs of ``LONG`` tokens around an article. Sentences of different
+    articles share such runs, so in a page without a marked article only whole
+    blocks, as many as hold ``LONG`` tokens, and runs of ``LONG_IN_BODY`` count.
+    """
+    words, ends = [], [0]
+    for _, text in stream:
+        words += [word.encode() for word in text.split()]
+        ends.append(len(words))
+    found = {(i, i + LONG_IN_BODY) for a, b in zip(ends, ends[1:]) for i in range(a, b - LONG_IN_BODY + 1)}
+    for edge in ends:  # the shortest runs of whole blocks from here on and up to here
+        after, before = bisect_left(ends, edge + LONG), bisect_right(ends, edge - LONG)
+        found |= {(edge, end) for end in ends[after:after + 1]} | {(start, edge) for start in ends[max(before - 1, 0):before]}
+    if all(kind != BODY for kind, _ in stream):
+        found |= {(i, i + LONG) for i in range(len(words) - LONG + 1)}
+    return [(i, j, xxhash.xxh3_64_intdigest(b" ".join(words[i:j])) - (1 << 63)) for i, j in sorted(found)]
 
-def unique_runs(stream: list[tuple[int, str]], repeated: set[int]) -> list[str]:
-    """Text of the stream's blocks without repeated substrings and without marked furniture; "" where nothing is left.
 
-    Sentences of different articles share short substrings, so a BODY block loses
-    only very long ones, unless it is repeated as a whole.
-    """
-    covered = {i + k for i, digest in enumerate(suffixes(stream)) if digest in repeated for k in range(LONG)}
+def unique_runs(stream: list[tuple[int, str]], repeated: set[int]) -> list[str]:
+    """Text of the stream's blocks without repeated substrings and without marked furniture; "" where nothing is left."""
+    covered = {k for i, j, digest in substrings(stream) if digest in repeated for k in range(i, j)}
     at, left = 0, []
     for kind, text in stream:
-        words, kept = text.split(), []
-        for repeats, run in groupby(enumerate(words, at), lambda word: word[0] in covered):
-            run = [word for _, word in run]
-            if not repeats or kind == BODY and len(run) < min(LONG_IN_BODY, len(words)):
-                kept += run
-        left.append("" if kind == FURNITURE else " ".join(kept))
+        words = text.split()
+        left.append("" if kind == FURNITURE else " ".join(w for i, w in enumerate(words, at) if i not in covered))
         at += len(words)
     return left
 
@@ -174,8 +179,8 @@ def _streams(pages: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
-def _suffixes(found: pd.Series) -> pd.Series:
-    return pd.Series([suffixes([(b["kind"], b["text"]) for b in s]) for s in found], dtype=object)
+def _substrings(found: pd.Series) -> pd.Series:
+    return pd.Series([[digest for _, _, digest in substrings([(b["kind"], b["text"]) for b in s])] for s in found], dtype=object)
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -213,12 +218,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     source = F.when(F.size(body) > 0, F.xxhash64(longest["text"])).otherwise(F.xxhash64("page_id"))
     found = stage(around.groupBy("host", "stream").agg(F.min(source).alias("first"), F.max(source).alias("last")),
                   work_folder(spark, "streams"))
-    array = found.select("host", "stream", "first", "last", F.explode(_suffixes("stream")).alias("suffix"))
-    common = (array.groupBy("host", "suffix").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-              .where("first <> last").select("host", "suffix"))
+    dealt = found.select("host", "stream", "first", "last", F.explode(_substrings("stream")).alias("substring"))
+    common = (dealt.groupBy("host", "substring").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+              .where("first <> last").select("host", "substring"))
     open_streams = F.exists("stream", lambda block: block["kind"] != FURNITURE)
-    covered = (array.where(open_streams).join(common, ["host", "suffix"]).groupBy("host", "stream")
-               .agg(F.collect_set("suffix").alias("repeated")))
+    covered = (dealt.where(open_streams).join(common, ["host", "substring"]).groupBy("host", "stream")
+               .agg(F.collect_set("substring").alias("repeated")))
     runs = found.where(open_streams).join(covered, ["host", "stream"], "left").select(
         "host", "stream", _unique_runs("stream", "repeated").alias("runs"))
     runs = stage(runs.where(F.exists("runs", lambda run: run != "")), work_folder(spark, "unique-runs"))

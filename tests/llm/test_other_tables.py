@@ -44,10 +44,14 @@ def test_unmarked_articles_stay_whole(spark):
     shared = "the minister said on Monday that"
     stories = [f"In town {i} {shared} road {i} would be closed for {i + 2} weeks because of works" for i in range(6)]
     rows = [(i, f"http://d.example/{i}", f"<body>{menu}<p>{story}</p></body>") for i, story in enumerate(stories)]
+    stories.append("one two three four five six")  # made of parts of others
+    rows.append((6, "http://d.example/6", f"<body>{menu}<p>{stories[6]}</p></body>"))
+    rows += [(20 + i, f"http://d.example/{20 + i}", f"<body>{menu}<p>{part} and then something {i} else happened</p></body>")
+             for i, part in enumerate(["one two three four five", "two three four five six"])]
     rows += [(10, "http://d.example/10", rows[0][2]), (11, "http://d.example/11", f"<body>{menu}<p>{stories[1]}</p><p>Print</p></body>")]
     found = {r["page_id"]: r["text"] for r in
              pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert [found[i] for i in range(6)] == stories
+    assert [found[i] for i in range(7)] == stories
     assert found[10] == stories[0] and found[11] == stories[1] + "\nPrint"
 
 
