@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import licenses, neighbours, packing, pages, passages, quality, sentence_pieces, simhash, toxicity, urls
+from shelfwise.llm import (licenses, neighbours, packing, pages, passages, private_data, quality, sentence_pieces, simhash, toxicity,
+                           urls)
 
 # Verdicts on hosts with their subdomains and on paths below them.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -87,3 +88,14 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = table(spark, folder, "documents").select("doc_id", sentence_pieces.encode("text", model).alias("ids"))
     return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", sentence_pieces.decode("ids", model).alias("decoded"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and credentials in every document: counts by kind and all spans."""
+    documents = table(spark, folder, "documents")
+    model = private_data.fit_segments(documents)
+    found = documents.select("doc_id", private_data.private_spans("text", model).alias("found"))
+    exact = F.filter("found", lambda s: ~s.learned)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter(exact, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(exact), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
