@@ -97,5 +97,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = documents.select("doc_id", private_data.private_spans("text", model).alias("found"))
     exact = F.filter("found", lambda s: ~s.learned)
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter(exact, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.PATTERN_KINDS]
+    count = lambda kind: F.size(F.filter(exact, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in private_data.PATTERN_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(exact), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
