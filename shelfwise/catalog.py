@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, derive, forecast, kpis, quality, replenish, reports, scenarios, stats, trends
+from shelfwise.operators import approx, derive, forecast, kpis, quality, replenish, reports, scenarios, stats, stock, trends
 from shelfwise.session import checkpoint_root, work_folder
 from shelfwise.sources import tables as io
 from shelfwise.sources.star import load_sales as stage_sales
@@ -162,6 +162,30 @@ def supplier_cost_reliability(spark: SparkSession, folder: str) -> DataFrame:
                                              _t(spark, folder, "dim_product"), _t(spark, folder, "dim_supplier"))
 
 
+# --- stock against orders, sales and deliveries ------------------------------
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.stock_reconciliation(_t(spark, folder, "fact_inventory"), _sales(spark, folder), _t(spark, folder, "fact_orders"),
+                                      _t(spark, folder, "fact_supplier_deliveries"))
+
+
+def stock_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.stock_at_order_time(_t(spark, folder, "fact_orders"), _t(spark, folder, "fact_supplier_deliveries"),
+                                     _t(spark, folder, "fact_inventory"))
+
+
+def stockout_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.stockout_episodes(_t(spark, folder, "fact_inventory"))
+
+
+def supplier_lead_time_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.supplier_lead_time_survival(_t(spark, folder, "fact_orders"), _t(spark, folder, "fact_supplier_deliveries"))
+
+
+def demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.demand_shifts(_t(spark, folder, "fact_demand"), _t(spark, folder, "dim_product"))
+
+
 # --- demand against stock, and trends ---------------------------------------
 
 def stockout_lost_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,4 +408,4 @@ def supplier_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "approx", "derive", "forecast", "kpis", "quality", "replenish",
-    "reports", "scenarios", "stats", "trends", "work_folder", "checkpoint_root", "io", "stage_sales", "annotations"}]
+    "reports", "scenarios", "stats", "stock", "trends", "work_folder", "checkpoint_root", "io", "stage_sales", "annotations"}]

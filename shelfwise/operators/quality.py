@@ -114,6 +114,22 @@ def quality_report(sales: DataFrame, orders: DataFrame, inventory: DataFrame) ->
             .unpivot([], checks, "check", "count"))
 
 
+def _draw_limits(rows: DataFrame, draws: dict[str, tuple[float, F.Column]], steps: int = 64) -> dict[str, float]:
+    """For each (rate, draw) the multiple of rate / ``steps`` under which the number of draws comes closest to its share of the rows."""
+    places = [F.struct(F.lit(name).alias("name"), F.floor(draw * steps / rate).alias("place")) for name, (rate, draw) in draws.items() if rate]
+    every = F.struct(F.lit("").alias("name"), F.lit(0).cast("long").alias("place"))
+    counted = rows.select(F.inline(F.array(every, *places))).where(F.col("place") < steps * steps).groupBy("name", "place").count()
+    counts = {(r["name"], r["place"]): r["count"] for r in counted.collect()}
+    limits = dict.fromkeys(draws, 0.0)
+    for name, (rate, _) in draws.items():
+        below, wanted, nearest = 0, rate * counts.get(("", 0), 0), rate * counts.get(("", 0), 0)
+        for place in range(steps * steps if rate else 0):
+            below += counts.get((name, place), 0)
+            if abs(below - wanted) < nearest:
+                nearest, limits[name] = abs(below - wanted), (place + 1) * rate / steps
+    return limits
+
+
 def inject_faults(sales: DataFrame, seed: int = 7, duplicate_rate: float = 0.004, price_rate: float = 0.0015,
                   quantity_rate: float = 0.001, discount_rate: float = 0.003) -> DataFrame:
     """A dirty copy of clean sales for testing audits.
@@ -122,9 +138,9 @@ def inject_faults(sales: DataFrame, seed: int = 7, duplicate_rate: float = 0.004
     a second time (copy_no 1). In the enlarged table about the given shares of rows
     get a price of 0 or -1, a negated quantity and a NULL discount (only rows
     without a discount, so that cleaning the output returns input rows only).
-    Which rows are hit depends only on the seed and each row's key: their hashes
-    lie under a threshold, an approximate quantile that one aggregate finds for all
-    faults. Revenue, cost and profit are left as they were.
+    Which rows are hit depends only on the seed and the rows themselves: those whose
+    hash lies under a threshold, which comes from exact counts of small hashes.
+    Revenue, cost and profit are left as they were.
     """
     rowkey = [*SALES_KEY, "copy_no"]
     never = F.lit(2.0)  # above every hash
@@ -135,9 +151,8 @@ def inject_faults(sales: DataFrame, seed: int = 7, duplicate_rate: float = 0.004
         "discount": (discount_rate, F.when(F.coalesce(F.col("discount_pct"), F.lit(0)) == 0,
                                            uniform01(seed, "discount", *rowkey)).otherwise(never)),
     }
-    first = sales.withColumn("copy_no", F.lit(0))
-    limits = first.agg(*[F.percentile_approx(draw, rate, 100_000).alias(name) for name, (rate, draw) in draws.items()]).first()
-    hit = {name: (draw <= F.lit(limits[name])) & (draw < 1) for name, (_, draw) in draws.items()}
+    limits = _draw_limits(sales.withColumn("copy_no", F.lit(0)), draws)
+    hit = {name: draw < F.lit(limits[name]) for name, (_, draw) in draws.items()}
     copies = F.when(hit["copy"], F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     bad_price = F.when(uniform01(seed, "price_value", *rowkey) < 0.5, F.lit(0)).otherwise(F.lit(-1)).cast(schemas.MONEY)
     changed = sales.withColumn("copy_no", F.explode(copies)).withColumns({

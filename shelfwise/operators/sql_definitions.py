@@ -301,11 +301,11 @@ ATTACH_PROMOTIONS_SQL = """
 WITH rows AS (SELECT DISTINCT date, store_id, product_id FROM fact_inventory),
 win AS (
   SELECT r.date, r.store_id, r.product_id, max(p.promotion_id) AS promotion_id,
-         arg_max(p.discount_pct, p.promotion_id) AS discount_pct
+         arg_max_null(p.discount_pct, p.promotion_id) AS discount_pct
   FROM rows r JOIN fact_promotions p ON p.product_id = r.product_id AND r.date BETWEEN p.start_date AND p.end_date
   WHERE p.end_date >= p.start_date
   GROUP BY r.date, r.store_id, r.product_id)
-SELECT r.date, r.store_id, r.product_id, w.promotion_id, coalesce(w.discount_pct, 0)::DECIMAL(5,4) AS discount_pct
+SELECT r.date, r.store_id, r.product_id, w.promotion_id, (CASE WHEN w.promotion_id IS NULL THEN 0 ELSE w.discount_pct END)::DECIMAL(5,4) AS discount_pct
 FROM rows r LEFT JOIN win w ON r.date = w.date AND r.store_id = w.store_id AND r.product_id = w.product_id
 """
 
@@ -314,13 +314,13 @@ WITH mv AS (SELECT DISTINCT date, store_id, product_id, sold AS quantity FROM fa
        WHERE sold IS DISTINCT FROM 0),
 win AS (
   SELECT m.date, m.store_id, m.product_id, max(p.promotion_id) AS promotion_id,
-         arg_max(p.discount_pct, p.promotion_id) AS discount_pct
+         arg_max_null(p.discount_pct, p.promotion_id) AS discount_pct
   FROM mv m JOIN fact_promotions p ON p.product_id = m.product_id AND m.date BETWEEN p.start_date AND p.end_date
   WHERE p.end_date >= p.start_date
   GROUP BY m.date, m.store_id, m.product_id),
 pr AS (
   SELECT m.date, m.store_id, m.product_id, m.quantity, w.promotion_id,
-         coalesce(w.discount_pct, 0)::DECIMAL(5,4) AS discount_pct, d.selling_price AS list, d.cost_price
+         (CASE WHEN w.promotion_id IS NULL THEN 0 ELSE w.discount_pct END)::DECIMAL(5,4) AS discount_pct, d.selling_price AS list, d.cost_price
   FROM mv m LEFT JOIN win w ON m.date = w.date AND m.store_id = w.store_id AND m.product_id = w.product_id
   JOIN dim_product d ON m.product_id = d.product_id),
 px AS (SELECT *, round(list * (1 - discount_pct), 2)::DECIMAL(12,2) AS selling_price FROM pr)
@@ -462,3 +462,96 @@ APPROX_ASSORTMENT_BREADTH_SQL = _WITH + """
 SELECT store_id, date_trunc('month', date)::DATE AS month, count(DISTINCT product_id) AS products, count(*) AS rows
 FROM s GROUP BY ALL
 """
+
+_DEMAND = """
+dem AS (SELECT DISTINCT d.date, d.store_id, d.product_id, d.demand FROM fact_demand d LEFT JOIN dim_product p USING (product_id)
+        WHERE d.demand IS NOT NULL AND (p.launch_date IS NULL OR d.date >= p.launch_date))
+"""
+
+STOCK_RECONCILIATION_SQL = _WITH + """
+, sold AS (SELECT date, store_id, product_id, coalesce(sum(quantity), 0) AS units FROM clean GROUP BY ALL),
+got AS (SELECT d.actual_date AS date, o.store_id, o.product_id, coalesce(sum(d.quantity_received), 0) AS units
+        FROM fact_supplier_deliveries d JOIN fact_orders o USING (order_id) WHERE d.actual_date IS NOT NULL GROUP BY ALL),
+figures AS (
+  SELECT n.date, n.store_id, n.product_id, 'balance' AS check_name, n.closing_stock AS recorded,
+         n.opening_stock - n.sold + n.received AS expected FROM snap n
+  UNION ALL SELECT n.date, n.store_id, n.product_id, 'continuity', n.opening_stock, b.closing_stock
+  FROM snap n JOIN snap b ON b.store_id = n.store_id AND b.product_id = n.product_id AND b.date = n.date - 1
+  UNION ALL SELECT n.date, n.store_id, n.product_id, 'sales', n.sold, coalesce(x.units, 0)
+  FROM snap n LEFT JOIN sold x USING (date, store_id, product_id)
+  UNION ALL SELECT n.date, n.store_id, n.product_id, 'receipts', n.received, coalesce(x.units, 0)
+  FROM snap n LEFT JOIN got x USING (date, store_id, product_id))
+SELECT date, store_id, product_id, check_name, recorded::BIGINT AS recorded, expected::BIGINT AS expected FROM figures WHERE recorded <> expected
+UNION ALL SELECT date, store_id, product_id, 'sales', NULL, units FROM sold ANTI JOIN snap USING (date, store_id, product_id) WHERE units <> 0
+UNION ALL SELECT date, store_id, product_id, 'receipts', NULL, units FROM got ANTI JOIN snap USING (date, store_id, product_id) WHERE units <> 0
+"""
+
+STOCKOUT_EPISODES_SQL = _WITH + """
+, flagged AS (
+  SELECT *, coalesce(stockout_flag, false) AS was_out, row_number() OVER (PARTITION BY store_id, product_id ORDER BY date) AS n,
+         max(date) OVER (PARTITION BY store_id, product_id) AS latest FROM snap),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY store_id, product_id ORDER BY date) AS run FROM flagged WHERE was_out)
+SELECT store_id, product_id, min(date) AS first_day, max(date) AS last_day, count(*) AS stockout_days, max(date) = any_value(latest) AS ongoing
+FROM runs GROUP BY store_id, product_id, run
+"""
+
+STOCK_AT_ORDER_TIME_SQL = _WITH + """
+, placed AS (SELECT o.order_id, o.store_id, o.product_id, o.order_date, d.actual_date FROM fact_orders o LEFT JOIN fact_supplier_deliveries d USING (order_id)),
+held AS (SELECT p.order_id, max(n.date) AS stock_date FROM placed p JOIN snap n ON n.store_id = p.store_id AND n.product_id = p.product_id AND n.date <= p.order_date GROUP BY 1),
+missed AS (SELECT p.order_id, count(*) AS days FROM placed p JOIN snap n ON n.store_id = p.store_id AND n.product_id = p.product_id
+           AND n.date > p.order_date AND n.date <= p.actual_date AND n.stockout_flag GROUP BY 1)
+SELECT p.order_id, p.store_id, p.product_id, p.order_date, h.stock_date, n.closing_stock,
+       CASE WHEN p.actual_date IS NOT NULL THEN coalesce(m.days, 0) END AS stockout_days
+FROM placed p LEFT JOIN held h USING (order_id) LEFT JOIN missed m USING (order_id)
+LEFT JOIN snap n ON n.store_id = p.store_id AND n.product_id = p.product_id AND n.date = h.stock_date
+"""
+
+SUPPLIER_LEAD_TIME_SURVIVAL_SQL = """
+WITH today AS (SELECT greatest((SELECT max(order_date) FROM fact_orders), (SELECT max(actual_date) FROM fact_supplier_deliveries)) AS day),
+lasted AS (
+  SELECT coalesce(d.supplier_id, o.supplier_id) AS supplier_id, d.actual_date IS NOT NULL AS here,
+         coalesce(d.actual_date, today.day) - o.order_date AS days
+  FROM fact_orders o LEFT JOIN fact_supplier_deliveries d USING (order_id), today WHERE d.actual_date IS NOT NULL OR d.quantity_received IS NULL),
+known AS (SELECT * FROM lasted WHERE supplier_id IS NOT NULL AND days >= 0),
+steps AS (SELECT DISTINCT supplier_id, days FROM known WHERE here),
+counts AS (SELECT t.supplier_id, t.days, count(*) AS at_risk, count(*) FILTER (WHERE k.here AND k.days = t.days) AS arrived
+           FROM steps t JOIN known k ON k.supplier_id = t.supplier_id AND k.days >= t.days GROUP BY 1, 2),
+curve AS (SELECT a.supplier_id, a.days, a.at_risk, a.arrived, product(1 - b.arrived / b.at_risk) AS open_share
+          FROM counts a JOIN counts b ON b.supplier_id = a.supplier_id AND b.days <= a.days GROUP BY ALL)
+SELECT *, min(days) FILTER (WHERE open_share <= 0.5 + 1e-9) OVER (PARTITION BY supplier_id) AS median_days FROM curve
+"""
+
+ORDER_SCHEDULE_RUN_SQL = "WITH " + _DEMAND + """
+, rates AS (SELECT store_id, product_id, avg(demand) AS d, stddev_samp(demand) AS s FROM dem GROUP BY ALL),
+stock AS (SELECT store_id, product_id, arg_max_null(closing_stock, date) AS on_hand FROM fact_inventory GROUP BY ALL),
+due AS (SELECT o.store_id, o.product_id, sum(o.quantity_ordered) AS units FROM fact_orders o LEFT JOIN fact_supplier_deliveries v USING (order_id)
+        WHERE v.quantity_received IS NULL GROUP BY ALL),
+known AS (
+  SELECT r.store_id, r.product_id, k.on_hand, coalesce(due.units, 0)::BIGINT AS on_order, r.d,
+         r.d * u.base_lead_time_days + 1.6448536269514722 * r.s * sqrt(u.base_lead_time_days) AS reorder_point,
+         sqrt(2 * 365 * r.d * 500 / nullif(0.15 * p.cost_price::DOUBLE, 0)) AS order_qty
+  FROM rates r JOIN stock k USING (store_id, product_id) JOIN dim_product p USING (product_id)
+  JOIN dim_supplier u ON u.supplier_id = p.primary_supplier_id LEFT JOIN due USING (store_id, product_id))
+SELECT store_id, product_id, on_hand, on_order, reorder_point, order_qty,
+       CASE WHEN (on_hand + on_order - reorder_point) / nullif(d, 0) < 0 THEN 0 ELSE (on_hand + on_order - reorder_point) / nullif(d, 0) END AS days_until_order
+FROM known
+"""
+
+STORE_TRANSFERS_SQL = _POLICY + """
+, now AS (SELECT store_id, product_id, max(date) AS date, arg_max_null(closing_stock, date) AS closing_stock FROM fact_inventory GROUP BY ALL),
+gap AS (SELECT n.store_id, n.product_id, n.closing_stock, e.reorder_point, (SELECT max(date) FROM fact_inventory) - n.date > 7 AS stale
+        FROM now n JOIN eoq e USING (store_id, product_id) WHERE e.reorder_point IS NOT NULL AND n.closing_stock IS NOT NULL),
+amounts AS (SELECT store_id, product_id, greatest(CASE WHEN stale THEN closing_stock ELSE floor(closing_stock - reorder_point) END, 0)::BIGINT AS spare,
+                   greatest(CASE WHEN stale THEN 0 ELSE ceil(reorder_point - closing_stock) END, 0)::BIGINT AS missing FROM gap),
+givers AS (SELECT *, sum(spare) OVER (PARTITION BY product_id ORDER BY spare DESC, store_id) AS upto FROM amounts WHERE spare > 0),
+takers AS (SELECT *, sum(missing) OVER (PARTITION BY product_id ORDER BY missing DESC, store_id) AS upto FROM amounts WHERE missing > 0)
+SELECT g.product_id, g.store_id AS from_store_id, t.store_id AS to_store_id,
+       (least(g.upto, t.upto) - greatest(g.upto - g.spare, t.upto - t.missing))::BIGINT AS units
+FROM givers g JOIN takers t ON g.product_id = t.product_id AND least(g.upto, t.upto) > greatest(g.upto - g.spare, t.upto - t.missing)
+"""
+
+SALES_MART_REFRESH_SQL = _WITH + """
+SELECT c.date, c.store_id, p.category, coalesce(sum(c.quantity), 0)::BIGINT AS units, coalesce(sum(c.revenue), 0)::DECIMAL(24,2) AS revenue,
+       coalesce(sum(c.profit), 0)::DECIMAL(24,2) AS profit, count(DISTINCT c.loaded_at::DATE) AS arrival_days, max(c.loaded_at::DATE) AS last_arrival
+FROM clean c LEFT JOIN dim_product p USING (product_id) GROUP BY ALL
+"""

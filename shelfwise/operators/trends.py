@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import count_true, ratio
@@ -11,6 +13,8 @@ from shelfwise.operators.quality import PAIR, STOCK_KEY, stock_snapshots
 
 BASELINE_DAYS = 28
 YEAR_DAYS = 364  # 52 weeks, so that both years hold each weekday as often
+SHIFT_ROWS = 28  # on either side of a shift, at least
+SHIFT_ERRORS = 5  # standard errors between the means before and after a shift
 
 
 def demand_days(demand: DataFrame) -> DataFrame:
@@ -18,6 +22,13 @@ def demand_days(demand: DataFrame) -> DataFrame:
     return demand.repartition(*PAIR).dropDuplicates(STOCK_KEY)
 
 
+def launched_demand(demand: DataFrame, product: DataFrame) -> DataFrame:
+    """Known daily demand since each product's launch; all of it where the launch or the product is unknown."""
+    launch = product.select("product_id", "launch_date")
+    return demand_days(demand).where("demand IS NOT NULL").join(launch, "product_id", "left").where(
+        "launch_date IS NULL OR date >= launch_date").drop("launch_date")
+
+
 def stockout_lost_sales(demand: DataFrame, inventory: DataFrame, product: DataFrame) -> DataFrame:
     """Units and list-price revenue lost per stocked store-product because demand exceeded the opening stock.
 
@@ -122,3 +133,70 @@ def discount_elasticity(demand: DataFrame, promotions: DataFrame, product: DataF
         F.when(F.min("d") < F.max("d"), F.regr_slope("y", "d")).alias("slope"),
         F.when(F.min("d") < F.max("d"), F.regr_intercept("y", "d")).alias("base_demand"))
     return fitted.select("product_id", "days", "promoted_days", "base_demand", ratio("slope", "base_demand").alias("elasticity"))
+
+
+def supplier_lead_time_survival(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per supplier: the share of orders that take longer than each number of days.
+
+    Orders still open count as long as they have been open, which averages of
+    finished deliveries leave out. Orders received on an unknown date, with an
+    arrival before the order date or without a supplier are left out.
+    """
+    both = orders.withColumnRenamed("supplier_id", "ordered_from").join(
+        deliveries.select("order_id", "supplier_id", "actual_date", "quantity_received"), "order_id", "left")
+    today = F.greatest(orders.select(F.max("order_date")).scalar(), deliveries.select(F.max("actual_date")).scalar())
+    lasted = both.where("actual_date IS NOT NULL OR quantity_received IS NULL").select(
+        F.coalesce("supplier_id", "ordered_from").alias("supplier_id"), F.col("actual_date").isNotNull().alias("here"),
+        F.datediff(F.coalesce("actual_date", today), "order_date").alias("days"))
+    counts = lasted.where("supplier_id IS NOT NULL AND days >= 0").groupBy("supplier_id", "days").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("here").alias("arrived"))
+    supplier = Window.partitionBy("supplier_id")
+    left = F.sum("orders").over(supplier.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0))
+    curve = counts.withColumn("at_risk", left).where("arrived > 0")
+    share = F.product(1 - F.col("arrived") / F.col("at_risk")).over(supplier.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))
+    curve = curve.withColumn("open_share", share)
+    median = F.min(F.when(F.col("open_share") <= 0.5 + 1e-9, F.col("days"))).over(supplier)
+    return curve.select("supplier_id", "days", "at_risk", "arrived", "open_share", median.alias("median_days"))
+
+
+def level_shifts(values: np.ndarray, rows: int = SHIFT_ROWS, errors: float = SHIFT_ERRORS) -> list[int]:
+    """Where a series moves to a new level: the best split of the whole, then of each side, until none stands out."""
+    sums, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (values, values * values))
+    found, parts = [], [(0, len(values))]
+    while parts:
+        start, end = parts.pop()
+        cuts = np.arange(start + rows, end - rows + 1)
+        if not len(cuts):
+            continue
+        before, after = cuts - start, end - cuts
+        low, high = sums[cuts] - sums[start], sums[end] - sums[cuts]
+        whole = squares[end] - squares[start]
+        rest = np.maximum(whole - low * low / before - high * high / after, 0.0)
+        best = int(np.flatnonzero(rest <= rest.min() + 1e-11 * whole)[0])  # equal but for rounding: the earliest
+        gap = abs(low[best] / before[best] - high[best] / after[best])
+        error = np.sqrt(rest[best] / (end - start - 2) * (1 / before[best] + 1 / after[best]))
+        if gap > 1e-9 * np.sqrt(whole / (end - start)) and gap >= errors * error:
+            found.append(int(cuts[best]))
+            parts += [(start, int(cuts[best])), (int(cuts[best]), end)]
+    return sorted(found)
+
+
+def demand_shifts(demand: DataFrame, product: DataFrame, rows: int = SHIFT_ROWS, errors: float = SHIFT_ERRORS) -> DataFrame:
+    """Dates on which a product's demand in a store moved to a new level, with the mean demand before and after.
+
+    A series holds one value a day, so that it fits into one row; batches of whole series are searched together.
+    """
+    @F.pandas_udf("array<struct<at int, before double, after double>>")
+    def shifts(series: pd.Series) -> pd.Series:
+        found = []
+        for values in series:
+            values = np.asarray(values, float)
+            at = level_shifts(values, rows, errors)
+            means = [float(part.mean()) for part in np.split(values, at)]
+            found.append([{"at": a, "before": means[i], "after": means[i + 1]} for i, a in enumerate(at)])
+        return pd.Series(found, dtype=object)
+
+    series = launched_demand(demand, product).groupBy(*PAIR).agg(F.array_sort(F.collect_list(F.struct("date", "demand"))).alias("days"))
+    found = series.select(*PAIR, "days.date", F.explode(shifts(F.col("days.demand").cast("array<double>"))).alias("shift"))
+    return found.select(*PAIR, F.get("date", F.col("shift.at")).alias("shift_date"), F.col("shift.before").alias("mean_before"),
+                        F.col("shift.after").alias("mean_after"))

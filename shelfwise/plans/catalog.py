@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import schemas
 from shelfwise.operators import derive, quality, reports
-from shelfwise.plans import jobs
+from shelfwise.plans import jobs, mart
 from shelfwise.plans import load as star_load
 from shelfwise.plans.storage import is_done, list_dirs, mark_done, stage
 from shelfwise.session import job_folder, work_folder
@@ -26,6 +26,10 @@ def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: io.load(spark, folder, name) for name in schemas.SOURCE_SCHEMAS}
 
 
+def _with_demand(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return _raw(spark, folder) | {"fact_demand": io.load(spark, folder, "fact_demand")}
+
+
 def register_star(spark: SparkSession, folder: str) -> DataFrame:
     """Register the star schema's nine tables and two views; the cleaned facts are
     written first, so SQL statements read tables and not the cleaning steps."""
@@ -77,6 +81,23 @@ def decision_engine_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.decision_engine_run(spark, _raw(spark, folder), job_folder(spark, "decision_engine", folder))
 
 
+def order_schedule_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.order_schedule_run(spark, _with_demand(spark, folder), job_folder(spark, "order_schedule", folder))
+
+
+def store_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.store_transfers_run(spark, _raw(spark, folder), job_folder(spark, "store_transfers", folder))
+
+
+def store_demand_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.store_demand_forecast_run(spark, _with_demand(spark, folder), job_folder(spark, "store_demand_forecast", folder))
+
+
+def sales_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    sales, product = (io.load(spark, folder, name) for name in ("fact_sales", "dim_product"))
+    return mart.sales_mart_refresh(spark, sales, product, job_folder(spark, "sales_mart", folder))
+
+
 def supplier_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.supplier_analytics_run(spark, _raw(spark, folder), job_folder(spark, "supplier_analytics", folder))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import forecast, kpis, quality, replenish, reports, stats
+from shelfwise.operators import forecast, kpis, quality, replenish, reports, stats, stock, store_forecast
 from shelfwise.plans import load as star_load
 from shelfwise.plans.storage import exists, is_done, mark_done, stage
 from shelfwise.session import checkpoint_root
@@ -130,6 +130,40 @@ def decision_engine_run(spark: SparkSession, raw: dict[str, DataFrame], out: str
     return stage(decisions, f"{out}/decisions")
 
 
+def order_schedule_run(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write when each store must next order each product, and the orders that are due now."""
+    schedule = stage(stock.order_schedule(*[raw[name] for name in ("fact_demand", "fact_inventory", "fact_orders", "fact_supplier_deliveries",
+                                                                   "dim_product", "dim_supplier")]), f"{out}/order_schedule")
+    io.write_table(schedule.where("days_until_order = 0"), f"{out}/orders_due", "csv")
+    return schedule
+
+
+def store_transfers_run(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the transfers between stores that spare stock allows before anything is bought."""
+    policy = replenish.inventory_policy(quality.analysis_sales(raw["fact_sales"]), raw["dim_product"], raw["dim_supplier"])
+    return stage(stock.store_transfers(policy, replenish.latest_stock(raw["fact_inventory"])), f"{out}/store_transfers")
+
+
+def store_demand_forecast_run(spark: SparkSession, raw: dict[str, DataFrame], out: str,
+                              days: int = store_forecast.HORIZON_DAYS) -> DataFrame:
+    """Test the planning forecast on the last ``days``, then learn from all days and forecast as many ahead.
+
+    Writes both models, the test forecasts with their scores, and the plan.
+    """
+    demand, promotions, product = raw["fact_demand"], raw["fact_promotions"], raw["dim_product"]
+    last = F.lit(demand.agg(F.max("date")).first()[0]).cast("date")
+    cutoff = F.date_sub(last, days)
+
+    def fitted(last_day: F.Column, name: str) -> store_forecast.StoreDemandModel:
+        store_forecast.save_store_model(store_forecast.fit_store_demand(demand, promotions, product, last_day), f"{out}/{name}")
+        return store_forecast.load_store_model(spark, f"{out}/{name}")
+
+    tested = stage(store_forecast.holdout_forecast(fitted(cutoff, "test_model"), demand, promotions, product, cutoff), f"{out}/test_forecast")
+    stage(forecast.forecast_metrics(tested), f"{out}/scores")
+    io.write_table(store_forecast.coming_days(fitted(last, "model"), promotions, product, last, days), f"{out}/plan", "parquet")
+    return tested
+
+
 def supplier_analytics_run(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> DataFrame:
     """Export the delivery scorecard and relate product cost to reliability."""
     deliveries, supplier = raw["fact_supplier_deliveries"], raw["dim_supplier"]

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["dim_supplier", "dim_product", "dim_store", "fact_promotions", "fact_sales", "fact_inventory",
-          "fact_orders", "fact_supplier_deliveries", "scenarios"]
+          "fact_demand", "fact_orders", "fact_supplier_deliveries", "scenarios"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

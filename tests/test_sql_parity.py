@@ -7,6 +7,7 @@ import pytest
 import parity
 from shelfwise import catalog
 from shelfwise.operators import sql_definitions
+from shelfwise.plans import catalog as jobs
 
 ORDERED = {"high_revenue_low_margin", "store_stockout_rates", "overstocked_products", "category_growth",
            "promotion_roi", "supplier_ranking", "rising_demand", "high_inventory_low_sales",
@@ -23,5 +24,6 @@ def folder(request, data_root):
 def test_query_matches_sql(spark, folder, name):
     con = parity.duck(folder)
     sql = getattr(sql_definitions, name.upper() + "_SQL")
-    problems = parity.compare(getattr(catalog, name)(spark, folder), con, sql, ordered=name in ORDERED, tol=1e-7)
+    query = getattr(catalog, name, None) or getattr(jobs, name)
+    problems = parity.compare(query(spark, folder), con, sql, ordered=name in ORDERED, tol=1e-7)
     assert not problems, problems
