@@ -1,13 +1,13 @@
 """Removal of passages that repeat across documents, exact to the word.
 
-A passage repeats where ``min_words`` words in a row, but for letter case and
-blanks, stand at two places of the corpus. Comparing every such window would need
-a row for each word, so it is done in two steps. Each window first names an
-anchor, the few words in it whose digest is smallest; equal windows name equal
-anchors, and neighbouring windows mostly share one. Only windows whose anchor
-occurs more than once are then compared in full. The occurrence in the
-lowest-ranked document stays, and the words of all others are removed. Offsets
-always refer to the original text.
+A passage repeats where ``min_words`` words in a row stand at two places of the
+corpus. Texts are cut into units where their own words say so: each window of
+``min_words`` words names an anchor, the few words in it whose digest is smallest,
+and neighbouring windows with the same anchor form a unit. Equal passages are cut
+alike wherever they stand, in the middle of a line too. Digests of units are
+grouped over the whole corpus, and the occurrence in the lowest-ranked document
+stays. Only where one anchor has different surroundings, at the ends of a repeated
+passage, are single windows compared. Offsets always refer to the original text.
 """
 
 from __future__ import annotations
@@ -26,61 +26,95 @@ from shelfwise.plans.storage import stage
 from shelfwise.session import work_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# everything but Unicode white space
+WRITTEN_WORD = re.compile(r"[^\x20\x09-\x0D\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+")
 BLANKS = " \t\n\x0b\x0c\r"
 ANCHOR_WORDS = 8
 MIN_WORDS = 20
-CACHED_WORDS = 200_000
-
-
-@lru_cache(CACHED_WORDS)
-def _word(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.encode())
-
-
-def runs(words: np.ndarray, length: int) -> np.ndarray:
-    """A digest of each run of ``length`` words."""
-    found = np.zeros(max(len(words) - length + 1, 0), np.uint64)
-    for k in range(length if len(found) else 0):
-        found = found * np.uint64(0x9E3779B97F4A7C15) + words[k:k + len(found)]
-    found ^= found >> np.uint64(32)
-    found *= np.uint64(0xD6E8FEB86659FD93)
-    return (found ^ found >> np.uint64(32)).view(np.int64)
-
-
-def anchors(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digests of the text's windows, digests of its anchors, and the number of each window's anchor."""
-    words = np.array([_word(w) for w in WORD.findall((text or "").lower())], np.uint64)
-    windows = runs(words, min_words)
-    if not len(windows):
-        return windows, windows, windows
-    short = runs(words, min(ANCHOR_WORDS, min_words))
-    near = np.lib.stride_tricks.sliding_window_view(short, len(short) - len(windows) + 1)
-    places, named = np.unique(near.argmin(axis=1) + np.arange(len(windows)), return_inverse=True)
-    return windows, short[places], named
-
-
-def without(text: str, repeated: list[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without the windows that start at the words ``repeated``, and the [start, end) offsets of what went."""
-    words = [match.span() for match in WORD.finditer(text)]
+CACHED_WORDS = 500_000
+_BASE = 0x9E3779B97F4A7C15
+
+
+class _Digests(dict):
+    """Digests of words, worked out once for each word that is new to the task."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_intdigest(word.encode())
+        return found
+
+
+_DIGESTS = _Digests()
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2 to the 64th."""
+    return tuple(np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, base, np.uint64)]))
+                 for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+class Digested:
+    """The words of a text as digests, from which any run of words has its own digest in one step."""
+
+    def __init__(self, text: str | None, exact: bool):
+        found = WRITTEN_WORD.findall(text or "") if exact else WORD.findall((text or "").lower())
+        self.size = len(found)
+        powers, self.inverse = _powers(1 << max(self.size, 1 << 12).bit_length())
+        words = np.fromiter(map(_DIGESTS.__getitem__, found), np.uint64, self.size)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[:self.size])])
+
+    def runs(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A digest of the words ``first`` to ``end`` (exclusive) for each pair."""
+        found = (self.sums[end] - self.sums[first]) * self.inverse[first]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        return (found ^ found >> np.uint64(32)).view(np.int64)
+
+    def windows(self, length: int) -> np.ndarray:
+        first = np.arange(max(self.size - length + 1, 0))
+        return self.runs(first, first + length)
+
+    def units(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Digests of the anchors, and the first and last window that name each."""
+        count = self.size - min_words + 1
+        if count < 1:
+            return (np.empty(0, np.int64),) * 3
+        short = self.windows(min(ANCHOR_WORDS, min_words))
+        near = len(short) - count + 1
+        least, place = short[:count].copy(), np.zeros(count, np.int64)
+        for k in range(1, near):
+            smaller = short[k:k + count] < least
+            least[smaller], place[smaller] = short[k:k + count][smaller], k
+        place += np.arange(count)
+        first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+        return least[first], first, np.append(first[1:], count) - 1
+
+
+def without(text: str, repeated: list[tuple[int, int]], min_words: int, exact: bool) -> tuple[str, list[tuple[int, int]]]:
+    """The text without the windows ``repeated`` (first and last, by word), and the [start, end) offsets of what went."""
+    words = [match.span() for match in (WRITTEN_WORD if exact else WORD).finditer(text)]
     found: list[list[int]] = []
-    for first in sorted(repeated):
+    for first, last in sorted((first, min(last, len(words) - min_words)) for first, last in repeated if len(words) >= min_words):
         if found and first <= found[-1][1]:
-            found[-1][1] = first + min_words
+            found[-1][1] = max(found[-1][1], last + min_words)
         else:
-            found.append([first, first + min_words])
+            found.append([first, last + min_words])
     spans, kept, at = [], [], 0
     for first, end in found:
-        start, end = words[first][0], words[end - 1][1]
-        spans.append((start, end))
+        start, stop = words[first][0], words[end - 1][1]
+        if exact:
+            stop = words[end][0] if end < len(words) else len(text)
+        spans.append((start, stop))
         kept.append(text[at:start])
-        at = end
-        while at < len(text) and text[at] in BLANKS and (start == 0 or text[start - 1] in BLANKS):
+        at = stop
+        while not exact and at < len(text) and text[at] in BLANKS and (start == 0 or text[start - 1] in BLANKS):
             at += 1
     return "".join([*kept, text[at:]]), spans
 
 
-_WINDOWS = T.StructType([T.StructField("at", T.ArrayType(T.IntegerType())),
-                         T.StructField("window", T.ArrayType(T.LongType()))])
+EVERY_WINDOW = (1 << 31) - 1
 
 _CLEANED = T.StructType([
     T.StructField("text", T.StringType()),
@@ -88,7 +122,7 @@ _CLEANED = T.StructType([
                                                        T.StructField("end", T.IntegerType())])))])
 
 
-def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, exact: bool = False) -> DataFrame:
     """Every row with its ``text`` freed of repeated passages, plus the column ``removed_spans``.
 
     A passage stays in the document with the smallest ``doc_id`` (NULL last), at
@@ -96,52 +130,67 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     offsets of what went, in the original text; it is empty for untouched texts,
     which include NULL and empty ones. Rows with the same id and text count as one
     document and are cleaned alike. A column named ``removed_spans`` is replaced.
+
+    Words are compared without regard to letter case. With ``exact`` they must be
+    written alike, all Unicode white space separates them, and a removed span
+    reaches up to the next word that stays.
     """
     spark = documents.sparkSession
 
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def named(texts: pd.Series) -> pd.Series:
-        return pd.Series([anchors(t, min_words)[1] for t in texts], dtype=object)
+    @F.pandas_udf("array<long>")
+    def anchors(texts: pd.Series) -> pd.Series:
+        return pd.Series([Digested(t, exact).units(min_words)[0] for t in texts], dtype=object)
 
-    @F.pandas_udf(_WINDOWS)
-    def compared(texts: pd.Series, shared: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<struct<first int, last int, anchor long, unit long, windows array<long>>>")
+    def units(texts: pd.Series, shared: pd.Series) -> pd.Series:
         rows = []
-        for text, numbers in zip(texts, shared):
-            windows, _, anchor = anchors(text, min_words)
-            at = np.flatnonzero(np.isin(anchor, numbers))
-            rows.append((at.astype(np.int32), windows[at]))
-        return pd.DataFrame(rows, columns=["at", "window"])
-
-    # a short tag tells apart texts that share an id
-    tag = F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short").alias("tag")
-
-    def beside(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
-        """``rows`` of documents with the ``places`` (id, id_tag, at) of each as a list."""
-        lists = places.groupBy("id", "id_tag").agg(F.collect_list("at").alias("places"))
-        return rows.join(lists, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tag") == F.col("id_tag")), how)
-
-    own = [F.col("doc_id").alias("id"), F.col("tag").alias("id_tag")]
-    found = stage(documents.select("doc_id", tag, named("text").alias("anchors")), work_folder(spark, "anchors"))
-    found = found.select(*own, F.posexplode("anchors").alias("at", "anchor"))
-    shared = found.join(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
-    texts = beside(documents.select("doc_id", "text", tag), shared, "inner")
-    windows = stage(texts.select("id", "id_tag", compared("text", "places").alias("found")), work_folder(spark, "windows"))
-    windows = windows.select("id", "id_tag", F.explode(F.arrays_zip("found.at", "found.window")).alias("w")).select(
-        "id", "id_tag", "w.at", "w.window")
-    first = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(
-        F.struct(F.col("id").isNull(), "id", "id_tag", "at")).alias("first")).where("n > 1")
-    # what overlaps the first occurrence, as in one word said over and over, is no other occurrence
-    repeated = windows.join(first, "window").where(
-        f"NOT (id <=> first.id AND id_tag = first.id_tag AND at < first.at + {min_words})")
+        for text, places in zip(texts, shared):
+            words = Digested(text, exact)
+            anchor, first, last = (found[places] for found in words.units(min_words))
+            windows, whole = words.windows(min_words), words.runs(first, last + min_words)
+            rows.append([{"first": f, "last": e, "anchor": a, "unit": u, "windows": windows[f:e + 1]}
+                         for f, e, a, u in zip(first.tolist(), last.tolist(), anchor.tolist(), whole.tolist())])
+        return pd.Series(rows, dtype=object)
 
     @F.pandas_udf(_CLEANED)
     def cleaned(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        rows = [(t, []) if p is None else without(t, list(p), min_words) for t, p in zip(texts, places)]
+        rows = [(None, []) if t is None else without(t, [(r["first"], r["last"]) for r in p], min_words, exact) for t, p in zip(texts, places)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
+    # a tag tells apart texts that share an id
+    doc = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.hash("text").alias("tag")).alias("doc")
+    texts = documents.where("text IS NOT NULL").select(doc, "text")
+
+    # whole texts that an earlier document holds go without a closer look
+    keys = texts.select("doc", F.xxhash64("text").alias("key"), "doc.tag")
+    owners = keys.groupBy("key", "tag").agg(F.min("doc").alias("owner"))
+    copies = stage(keys.join(owners, ["key", "tag"]).where("doc <> owner").select("doc").distinct(), work_folder(spark, "copies"))
+
+    found = stage(texts.select("doc", anchors("text").alias("anchors")).where("size(anchors) > 0"), work_folder(spark, "anchors"))
+    found = found.join(copies, "doc", "left_anti").select("doc", F.posexplode("anchors").alias("at", "anchor"))
+    common = stage(found.groupBy("anchor").count().where("count > 1").select("anchor"), work_folder(spark, "common"))
+    shared = stage(found.join(common, "anchor").groupBy("doc").agg(F.collect_set("at").alias("places")), work_folder(spark, "shared"))
+    rows = stage(texts.join(shared, "doc").select("doc", F.inline(units("text", "places"))), work_folder(spark, "units"))
+
+    # Equal windows have equal anchors. So an anchor with one kind of unit needs no closer look; else its windows are compared.
+    place = F.struct("doc", "first")
+    groups = stage(rows.groupBy("anchor").agg(F.min(place).alias("kept"), (F.min("unit") != F.max("unit")).alias("mixed"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").drop("n"), work_folder(spark, "groups"))
+    whole = rows.select("doc", "first", "last", "anchor").join(groups.where("NOT mixed"), "anchor").select("doc", "first", "last", "kept")
+    single = rows.join(groups.where("mixed").select("anchor"), "anchor").select("doc", "first", F.posexplode("windows").alias("k", "window"))
+    single = single.select("doc", (F.col("first") + F.col("k")).alias("first"), "window")
+    kept = single.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept")).where("n > 1")
+    single = single.join(kept, "window").select("doc", "first", F.col("first").alias("last"), "kept")
+    # what overlaps the first occurrence, as in one word said over and over, is no other occurrence
+    gone = whole.unionByName(single).where(f"NOT (doc = kept.doc AND first < kept.first + {min_words})").select("doc", "first", "last")
+    gone = gone.unionByName(copies.select("doc", F.lit(0).alias("first"), F.lit(EVERY_WINDOW).alias("last")))
+    gone = gone.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+
     columns = [c for c in documents.columns if c != "removed_spans"]
     rest = F.struct(F.lit(None).alias("_"), *[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest")
-    found = beside(documents.select(rest, "text", "doc_id", tag), repeated, "left").select(
-        "rest", cleaned("text", "places").alias("cleaned"))
-    return found.select(*[(F.col("cleaned") if c == "text" else F.col("rest")).getField(c).alias(c) for c in columns],
+    touched = F.col("places").isNotNull()
+    found = documents.select(rest, "text", doc).join(gone, "doc", "left").select(
+        "rest", "text", touched.alias("touched"), cleaned(F.when(touched, F.col("text")), "places").alias("cleaned"))
+    text = F.when(F.col("touched"), F.col("cleaned.text")).otherwise(F.col("text"))
+    return found.select(*[(text if c == "text" else F.col("rest").getField(c)).alias(c) for c in columns],
                         F.col("cleaned.removed").alias("removed_spans"))

@@ -49,6 +49,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", F.size("removed_spans").alias("n_removed"), "removed_spans")
 
 
+def written_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that stand in earlier text word for word, and where they stood."""
+    cleaned = passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), exact=True)
+    return cleaned.withColumn("removed_spans", F.col("removed_spans").cast("array<struct<start:bigint,end:bigint>>"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2048."""
     return packing.pack_sequences(table(spark, folder, "documents"), length=2048)

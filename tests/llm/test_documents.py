@@ -211,3 +211,43 @@ def test_toxicity_learns_pairs_and_scores_odd_texts(spark):
     assert all(0 <= r["score"] < 0.7 for r in rows if r["doc_id"] >= 900)
     nothing = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert docs.where(toxicity.toxicity(nothing) > 0.01).count() == 0
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_repeats_equal_a_plain_search(spark, exact):
+    draw = random.Random(5)
+    words = ["Aa", "aa", "b,", "c.", "ß"]
+    base = [draw.choices(words, k=draw.randint(25, 60)) for _ in range(12)]
+    texts = [None, "", "one"]
+    for _ in range(90):
+        parts = [draw.choice(base)[draw.randint(0, 8):][:draw.randint(15, 50)] if draw.random() < 0.6 else draw.choices(words, k=draw.randint(1, 30)) for _ in range(4)]
+        texts.append("".join(w + draw.choice([" ", "  ", "\n", " " if exact else "\t"]) for part in parts for w in part))
+    texts += texts[10:20] + ["again " * 70, " " + " ".join(base[0])]
+    rows = [(None if i == 40 else (i * 7) % 121 - 50, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS places", "'x' AS removed_spans")
+    found = {r["doc_id"]: r for r in passages.remove_repeats(docs, exact=exact).collect()}
+    assert len(found) == len(rows)
+    seen = {}
+    for number, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        spans = [m.span() for m in re.finditer(r"\S+" if exact else r"[^\x20\x09-\x0D]+", text or "")]
+        said = [text[a:b] if exact else text[a:b].lower() for a, b in spans]
+        gone = set()
+        for at in range(len(said) - 19):
+            doc, place = seen.setdefault(tuple(said[at:at + 20]), (number, at))
+            if doc != number or at >= place + 20:
+                gone |= set(range(at, at + 20))
+        runs = [i for i in sorted(gone) if i - 1 not in gone]
+        cut = []
+        for first in runs:
+            end = next(i for i in range(first, len(spans) + 1) if i not in gone)
+            cut.append((spans[first][0], (spans[end][0] if end < len(spans) else len(text)) if exact else spans[end - 1][1]))
+        row = found[number]
+        assert [tuple(s) for s in row["removed_spans"]] == cut
+        if exact:
+            assert row["text"] == (text and "".join(c for i, c in enumerate(text) if not any(a <= i < b for a, b in cut)))
+        elif text is not None:
+            assert row["text"].split() == [text[a:b] for i, (a, b) in enumerate(spans) if i not in gone]
+
+
+def test_no_documents_hold_no_repeats(spark):
+    assert passages.remove_repeats(documents(spark, ["a"]).limit(0)).count() == 0
