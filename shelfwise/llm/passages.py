@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ WRITTEN_WORD = re.compile(r"[^\x20\x09-\x0D\x85\xA0\u1680\u2000-\u200A\u2028\u20
 BLANKS = " \t\n\x0b\x0c\r"
 ANCHOR_WORDS = 8
 MIN_WORDS = 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -116,6 +117,16 @@ def without(text: str, repeated: list[tuple[int, int]], min_words: int, exact: b
 
 EVERY_WINDOW = (1 << 31) - 1
 
+
+def _offsets(parts: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
+
+
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    """One list of integers for each part."""
+    return pa.ListArray.from_arrays(_offsets(parts), pa.array(np.concatenate([*parts, np.empty(0, np.int64)])))
+
+
 _CLEANED = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("removed", T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()),
@@ -137,20 +148,27 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, exact: bool
     """
     spark = documents.sparkSession
 
-    @F.pandas_udf("array<long>")
-    def anchors(texts: pd.Series) -> pd.Series:
-        return pd.Series([Digested(t, exact).units(min_words)[0] for t in texts], dtype=object)
+    @F.arrow_udf("array<long>")
+    def anchors(texts: pa.Array) -> pa.Array:
+        return _lists([Digested(t.as_py(), exact).units(min_words)[0] for t in texts])
 
-    @F.pandas_udf("array<struct<first int, last int, anchor long, unit long, windows array<long>>>")
-    def units(texts: pd.Series, shared: pd.Series) -> pd.Series:
-        rows = []
+    @F.arrow_udf("array<struct<first int, last int, anchor long, unit long, windows array<long>>>")
+    def units(texts: pa.Array, shared: pa.Array) -> pa.Array:
+        """Units at the shared places, with one digest for all of a unit's words and one for each of its windows."""
+        firsts, lasts, named, whole, windows = [], [], [], [], []
         for text, places in zip(texts, shared):
-            words = Digested(text, exact)
-            anchor, first, last = (found[places] for found in words.units(min_words))
-            windows, whole = words.windows(min_words), words.runs(first, last + min_words)
-            rows.append([{"first": f, "last": e, "anchor": a, "unit": u, "windows": windows[f:e + 1]}
-                         for f, e, a, u in zip(first.tolist(), last.tolist(), anchor.tolist(), whole.tolist())])
-        return pd.Series(rows, dtype=object)
+            words = Digested(text.as_py(), exact)
+            anchor, first, last = (found[places.values.to_numpy()] for found in words.units(min_words))
+            firsts.append(first.astype(np.int32))
+            lasts.append(last.astype(np.int32))
+            named.append(anchor)
+            whole.append(words.runs(first, last + min_words))
+            single = words.windows(min_words)
+            windows += [single[f:e + 1] for f, e in zip(first.tolist(), last.tolist())]
+        columns = [pa.array(np.concatenate([*part, np.empty(0, kind)])) for part, kind in (
+            (firsts, np.int32), (lasts, np.int32), (named, np.int64), (whole, np.int64))]
+        found = pa.StructArray.from_arrays([*columns, _lists(windows)], names=["first", "last", "anchor", "unit", "windows"])
+        return pa.ListArray.from_arrays(_offsets(firsts), found)
 
     @F.pandas_udf(_CLEANED)
     def cleaned(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
