@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.session import work_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -34,6 +36,24 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class Workspace:
+    """A new folder for the tables between the steps of one run, which may go as soon as no later step reads them."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.written = spark, work_folder(spark, name), set()
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        self.written.add(name)
+        return stage(df, f"{self.path}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this workspace has written."""
+        for name in self.written.intersection(names):
+            fs, path = _fs(self.spark, f"{self.path}/{name}")
+            fs.delete(path, True)
+            self.written.remove(name)
+
+
 def mark_done(spark: SparkSession, path: str, name: str) -> None:
     spark.createDataFrame([(name,)], "stage string").coalesce(1).write.mode("overwrite").json(path)
 
