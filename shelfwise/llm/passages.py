@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.plans.storage import stage
-from shelfwise.session import work_folder
+from shelfwise.plans.storage import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # everything but Unicode white space
 WRITTEN_WORD = re.compile(r"[^\x20\x09-\x0D\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+")
 BLANKS = " \t\n\x0b\x0c\r"
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 6
 MIN_WORDS = 20
 CACHED_WORDS = 200_000
 _BASE = 0x9E3779B97F4A7C15
@@ -146,7 +145,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, exact: bool
     written alike, all Unicode white space separates them, and a removed span
     reaches up to the next word that stays.
     """
-    spark = documents.sparkSession
+    work = Workspace(documents.sparkSession, "passages")
 
     @F.arrow_udf("array<long>")
     def anchors(texts: pa.Array) -> pa.Array:
@@ -182,18 +181,19 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, exact: bool
     # whole texts that an earlier document holds go without a closer look
     keys = texts.select("doc", F.xxhash64("text").alias("key"), "doc.tag")
     owners = keys.groupBy("key", "tag").agg(F.min("doc").alias("owner"))
-    copies = stage(keys.join(owners, ["key", "tag"]).where("doc <> owner").select("doc").distinct(), work_folder(spark, "copies"))
+    copies = work.stage(keys.join(owners, ["key", "tag"]).where("doc <> owner").select("doc").distinct(), "copies")
 
-    found = stage(texts.select("doc", anchors("text").alias("anchors")).where("size(anchors) > 0"), work_folder(spark, "anchors"))
+    found = work.stage(texts.select("doc", anchors("text").alias("anchors")).where("size(anchors) > 0"), "anchors")
     found = found.join(copies, "doc", "left_anti").select("doc", F.posexplode("anchors").alias("at", "anchor"))
-    common = stage(found.groupBy("anchor").count().where("count > 1").select("anchor"), work_folder(spark, "common"))
-    shared = stage(found.join(common, "anchor").groupBy("doc").agg(F.collect_set("at").alias("places")), work_folder(spark, "shared"))
-    rows = stage(texts.join(shared, "doc").select("doc", F.inline(units("text", "places"))), work_folder(spark, "units"))
+    common = work.stage(found.groupBy("anchor").count().where("count > 1").select("anchor"), "common")
+    shared = work.stage(found.join(common, "anchor").groupBy("doc").agg(F.collect_set("at").alias("places")), "shared")
+    work.drop("anchors", "common")
+    rows = work.stage(texts.join(shared, "doc").select("doc", F.inline(units("text", "places"))), "units")
 
     # Equal windows have equal anchors. So an anchor with one kind of unit needs no closer look; else its windows are compared.
     place = F.struct("doc", "first")
-    groups = stage(rows.groupBy("anchor").agg(F.min(place).alias("kept"), (F.min("unit") != F.max("unit")).alias("mixed"), F.count(F.lit(1)).alias("n")).where(
-        "n > 1").drop("n"), work_folder(spark, "groups"))
+    groups = work.stage(rows.groupBy("anchor").agg(F.min(place).alias("kept"), (F.min("unit") != F.max("unit")).alias("mixed"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").drop("n"), "groups")
     whole = rows.select("doc", "first", "last", "anchor").join(groups.where("NOT mixed"), "anchor").select("doc", "first", "last", "kept")
     single = rows.join(groups.where("mixed").select("anchor"), "anchor").select("doc", "first", F.posexplode("windows").alias("k", "window"))
     single = single.select("doc", (F.col("first") + F.col("k")).alias("first"), "window")
@@ -202,7 +202,8 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, exact: bool
     # what overlaps the first occurrence, as in one word said over and over, is no other occurrence
     gone = whole.unionByName(single).where(f"NOT (doc = kept.doc AND first < kept.first + {min_words})").select("doc", "first", "last")
     gone = gone.unionByName(copies.select("doc", F.lit(0).alias("first"), F.lit(EVERY_WINDOW).alias("last")))
-    gone = gone.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    gone = work.stage(gone.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places")), "gone")
+    work.drop("copies", "shared", "units", "groups")
 
     columns = [c for c in documents.columns if c != "removed_spans"]
     rest = F.struct(F.lit(None).alias("_"), *[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest")
