@@ -22,7 +22,7 @@ from shelfwise.session import work_folder
 LEAF_VECTORS = 1000  # wanted in a leaf
 BLOCK = 4096  # vectors, and likewise queries, that meet in one task
 SAMPLE = 20_000  # vectors that the trees are fitted on
-MAX_DEPTH = 10
+MAX_DEPTH = 13
 
 
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -197,6 +197,9 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 20, trees: int = 4
     queries = vectors.select("id", "embedding").join(asked.select(F.col("query").alias("id")).distinct(), "id", "left_semi")
     hits = _search(queries, vectors.select("id", "embedding"), forest, k + 1)
     nearest_first = [F.desc("score"), F.asc("vec_id")]
+    # a vector goes by its smallest id, so the best k + 1 vectors hold the best k + 1 ids
+    best_vectors = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
+    hits = hits.withColumn("place", F.row_number().over(best_vectors)).where(F.col("place") <= k + 1).drop("place")
     hits = hits.join(vectors.select(F.col("id").alias("vector"), F.explode("ids").alias("vec_id")), "vector")
     hits = hits.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(*nearest_first))).where(F.col("rank") <= k + 1)
     hits = asked.join(hits.drop("rank"), "query").where("vec_id <> query_id")
