@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left, insort
 from functools import lru_cache
 from zlib import crc32
@@ -25,23 +26,30 @@ GROUP_DOCUMENTS = 20_000
 # How byte-level BPE splits a text before merging, and the mark that has an id of its own.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
+# Longer runs of white space are too much for the pattern matcher.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 
-@lru_cache(maxsize=1)
-def tokenizer(folder: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def tokenizer(folder: str, split: str = SPLIT) -> tiktoken.Encoding:
     """The 50k byte-level BPE vocabulary in ``folder``, read once per worker."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """The text's ids followed by the separator 0; a NULL or empty text is the separator alone."""
-    ids = tokenizer(folder).encode_to_numpy(text or "", allowed_special="all")
-    return np.append(ids, 0).astype("<u4")
+    known, text, at, ids = tokenizer(folder), text or "", 0, []
+    for blanks in LONG_BLANKS.finditer(text):
+        # the last blank before a word belongs to what follows
+        end = blanks.end() - (blanks.end() < len(text))
+        ids += [known.encode_to_numpy(text[at:blanks.start()], allowed_special="all"), tokenizer(folder, r"\s+").encode_to_numpy(text[blanks.start():end])]
+        at = end
+    return np.concatenate([*ids, known.encode_to_numpy(text[at:], allowed_special="all"), [0]]).astype("<u4")
 
 
 def pieces(documents: DataFrame, length: int, folder: str) -> DataFrame:

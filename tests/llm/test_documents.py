@@ -251,3 +251,10 @@ def test_repeats_equal_a_plain_search(spark, exact):
 
 def test_no_documents_hold_no_repeats(spark):
     assert passages.remove_repeats(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["ab" + " " * 60_000 + "cd", "\n" * 60_001 + "x", " " * 1_200_000, "x\n" + "\t" * 70_000 + " ."])
+def test_long_blanks_are_tokenised(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert packing.token_ids(text, folder).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
