@@ -27,7 +27,7 @@ from shelfwise.session import work_folder
 LONG = 5  # tokens that a substring must have to count as boilerplate
 LONG_IN_BODY = 50  # the same within a block that may be part of an unmarked article
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _ARTICLE_START = re.compile(r"<(?:article|main)[\s/>]", re.I)
 # Elements whose content is not text of the page.
@@ -44,13 +44,16 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+# Elements whose end tag may be left out, and the start tags that then end them (any block ends a paragraph).
+_IMPLIED = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+
 ARTICLE, AROUND, FURNITURE, BODY = 0, 1, 2, 3  # BODY: open text of a page without an article
 
 
 def blocks(page: str | None) -> Iterator[tuple[int, str]]:
     """(kind, text) of each block that holds text, in page order; kind is ARTICLE, AROUND or FURNITURE."""
     page, at, text, kind = page or "", 0, [], AROUND
-    articles, skipped, depth, seen = 0, "", 0, False
+    articles, skipped, depth, seen, inner = 0, "", 0, False, 0  # inner: other blocks open within what is skipped
     while True:
         mark = _MARKUP.search(page, at)
         text.append(page[at:mark.start() if mark else len(page)])
@@ -66,8 +69,14 @@ def blocks(page: str | None) -> Iterator[tuple[int, str]]:
         at = mark.end()
         if not name or name in _VOID:
             continue
+        if skipped in _IMPLIED and depth == 1 and name not in _INLINE and name not in _RAW and name != skipped * bool(mark[1]):
+            ending = _IMPLIED[skipped]
+            if not inner and (mark[1] or ending is None or name in ending):
+                skipped, depth = "", 0
+            elif name not in _IMPLIED:
+                inner += -1 if mark[1] else 1
         if mark[1]:
-            if name == skipped:
+            if name == skipped and not inner:
                 depth -= 1
                 skipped = skipped if depth else ""
             articles -= articles > 0 and name in ("article", "main")
@@ -77,12 +86,12 @@ def blocks(page: str | None) -> Iterator[tuple[int, str]]:
         else:
             articles += name in ("article", "main")
             if name == skipped:
-                depth += 1
+                depth += name not in _IMPLIED
             elif not skipped and (name in _FURNITURE or name == "header" and not articles or _marks_furniture(name, mark[3])):
                 # a wrapper's class may speak of the sidebar beside its article; comments are often marked as articles
                 wraps = name not in _FURNITURE - {"form"} and _holds_article(page, at, name)
                 if not wraps or seen and _words(mark[3]) & _COMMENT_WORDS:
-                    skipped, depth = name, 1
+                    skipped, depth, inner = name, 1, 0
             seen |= not skipped and name in ("article", "main")
         kind = FURNITURE if skipped else ARTICLE if articles else AROUND
 
@@ -128,15 +137,16 @@ def streams(page: str | None) -> list[list[tuple[int, str]]]:
 def substrings(stream: list[tuple[int, str]]) -> list[tuple[int, int, int]]:
     """(first token, token after the last, digest) of each substring that is boilerplate if it repeats.
 
-    These are runs of ``LONG`` tokens around an article. Sentences of different
-    articles share such runs, so in a page without a marked article only whole
-    blocks, as many as hold ``LONG`` tokens, and runs of ``LONG_IN_BODY`` count.
+    These are whole blocks, however short, and runs of ``LONG`` tokens around an
+    article. Sentences of different articles share such runs, so in a page without a
+    marked article only whole blocks and runs of ``LONG_IN_BODY`` count.
     """
     words, ends = [], [0]
     for _, text in stream:
         words += [word.encode() for word in text.split()]
         ends.append(len(words))
     found = {(i, i + LONG_IN_BODY) for a, b in zip(ends, ends[1:]) for i in range(a, b - LONG_IN_BODY + 1)}
+    found |= {(a, b) for a, b in zip(ends, ends[1:]) if a < b}
     for edge in ends:  # the shortest runs of whole blocks from here on and up to here
         after, before = bisect_left(ends, edge + LONG), bisect_right(ends, edge - LONG)
         found |= {(edge, end) for end in ends[after:after + 1]} | {(start, edge) for start in ends[max(before - 1, 0):before]}
@@ -208,7 +218,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     Rows with a NULL url form one host; repeated rows are treated alike, and a page
     is told apart from another by its ``page_id``.
     """
-    spark = pages.sparkSession
+    spark, pages = pages.sparkSession, pages.select("page_id", "url", "html")
     name = F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")).alias("host")
     page = F.xxhash64("page_id", "html").alias("page")
     around = pages.select("page_id", page, name, F.posexplode(_streams("html")).alias("place", "stream"))

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -138,3 +139,25 @@ def test_pieces_equal_the_library_and_decode_back(spark):
     rows = table.withColumn("ids", sentence_pieces.encode("text", model)).withColumn("back", sentence_pieces.decode("ids", model)).collect()
     for r in rows:
         assert r["back"] == r["text"] and r["ids"] == (None if r["text"] is None else plain.encode(r["text"]))
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>One<p class=ad>Buy<p>Two three<p>Four</article>", "One\nTwo three\nFour"),
+    ("<article><ul><li>a<li class=ad>Buy <ul><li>x</ul><li>b</ul>after</article>", "a\nb\nafter"),
+    ("<article><div><p class=ad>Buy</div>Then more</article>", "Then more"),
+    ("<article><a title=don't>Link</a> it's <b>here</b></article>", "Link it's here"),
+    ("<article><a title=\"a>b\" href='x>y'>Link</a> text</article>", "Link text"),
+])
+def test_html_as_authors_write_it(html, text):
+    assert pages.assemble(html, {}) == text
+
+
+def test_short_blocks_of_a_host_are_no_text(spark):
+    body = "<body><div>Home News Sport</div><p>Story number {0} is told in words that only {0} has {0} times.</p><div>(c) 2020 Us</div></body>"
+    rows = [(i, f"https://a.example/{i}", body.format(f"w{i}")) for i in range(4)]
+    rows += [(9, None, None), (9, None, None), (10, "https://b.example/", body.format("long " * 50_000))]
+    made_up = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 AS kept", "2 AS page", "3 AS host")
+    found = {r["page_id"]: r["text"] for r in pages.main_text(made_up).collect()}
+    assert [found[i] for i in range(4)] == [f"Story number w{i} is told in words that only w{i} has w{i} times." for i in range(4)]
+    assert found[9] == "" and len(found[10]) > 500_000
+    assert pages.main_text(made_up.limit(0)).count() == 0
