@@ -133,7 +133,10 @@ def distinct_vectors(embeddings: DataFrame, k: int) -> DataFrame:
 
 
 def _search(queries: DataFrame, vectors: DataFrame, forest: Forest, k: int) -> DataFrame:
-    """(query, vector, score) of the best vectors in each leaf that a query visits; both sides are (id, embedding)."""
+    """(query, vector, score) of the ``k`` best vectors in the leaves that a query visits; both sides are (id, embedding).
+
+    A vector goes by its smallest id, so that the best ``k`` vectors hold the best ``k`` ids.
+    """
     def homes(batches):
         for batch in batches:
             if len(batch):
@@ -166,8 +169,11 @@ def _search(queries: DataFrame, vectors: DataFrame, forest: Forest, k: int) -> D
 
     keys = ["leaf", "q", "v"]
     met = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(meet, "query long, vector array<long>, score array<double>")
-    return (met.select("query", F.explode(F.arrays_zip("vector", "score")).alias("hit"))
-            .select("query", "hit.vector", "hit.score").distinct())
+    # the best of all leaves, which hold a vector once for each tree
+    hits = F.transform(F.arrays_zip("vector", "score"), lambda hit: F.struct((-hit.score).alias("far"), hit.vector.alias("vector")))
+    merged = met.select("query", hits.alias("hits")).groupBy("query").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+    once = F.filter("hits", lambda hit, i: (i == 0) | (hit != F.get("hits", i - 1)))
+    return merged.select("query", F.inline(F.slice(once, 1, k))).select("query", "vector", (-F.col("far")).alias("score"))
 
 
 def nearest(embeddings: DataFrame, is_query: Column, k: int = 20, trees: int = 4, recall: float = 0.95) -> DataFrame:
@@ -197,9 +203,6 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 20, trees: int = 4
     queries = vectors.select("id", "embedding").join(asked.select(F.col("query").alias("id")).distinct(), "id", "left_semi")
     hits = _search(queries, vectors.select("id", "embedding"), forest, k + 1)
     nearest_first = [F.desc("score"), F.asc("vec_id")]
-    # a vector goes by its smallest id, so the best k + 1 vectors hold the best k + 1 ids
-    best_vectors = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
-    hits = hits.withColumn("place", F.row_number().over(best_vectors)).where(F.col("place") <= k + 1).drop("place")
     hits = hits.join(vectors.select(F.col("id").alias("vector"), F.explode("ids").alias("vec_id")), "vector")
     hits = hits.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(*nearest_first))).where(F.col("rank") <= k + 1)
     hits = asked.join(hits.drop("rank"), "query").where("vec_id <> query_id")
