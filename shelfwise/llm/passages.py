@@ -18,7 +18,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,46 +30,52 @@ WRITTEN_WORD = re.compile(r"[^\x20\x09-\x0D\x85\xA0\u1680\u2000-\u200A\u2028\u20
 BLANKS = " \t\n\x0b\x0c\r"
 ANCHOR_WORDS = 6
 MIN_WORDS = 20
-CACHED_WORDS = 200_000
+_WIDE_BLANK = re.compile(r"[\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]")
+BLOCK = 100_000  # words that are digested at once
 _BASE = 0x9E3779B97F4A7C15
 
 
-class _Digests(dict):
-    """Digests of words, worked out once for each word that is new to the task."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word.encode())
-        return found
-
-
-_DIGESTS = _Digests()
-
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2 to the 64th."""
     return tuple(np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, base, np.uint64)]))
                  for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
+def _mixed(digests: np.ndarray) -> np.ndarray:
+    digests ^= digests >> np.uint64(32)
+    digests *= np.uint64(0xD6E8FEB86659FD93)
+    return digests ^ digests >> np.uint64(32)
+
+
+def word_digests(text: str) -> np.ndarray:
+    """A digest of each run of bytes between blanks."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    solid = (data != 32) & ((data < 9) | (data > 13))
+    edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
+    found = []
+    for k in range(0, len(edges), 2 * BLOCK):
+        first, end = edges[k:k + 2 * BLOCK:2], edges[min(k + 2 * BLOCK, len(edges)) - 1]
+        start = first - first[0]
+        within = np.arange(end - first[0]) - np.repeat(start, np.diff(np.append(first, end)))
+        values = (data[first[0]:end] + np.uint64(1)) * solid[first[0]:end]
+        values *= _powers(1 << max(int(within.max()), 1 << 12).bit_length())[0][within]
+        found.append(_mixed(np.add.reduceat(values, start)))
+    return np.concatenate([*found, np.empty(0, np.uint64)])
+
+
 class Digested:
     """The words of a text as digests, from which any run of words has its own digest in one step."""
 
     def __init__(self, text: str | None, exact: bool):
-        found = WRITTEN_WORD.findall(text or "") if exact else WORD.findall((text or "").lower())
-        self.size = len(found)
+        words = word_digests((_WIDE_BLANK.sub(" ", text) if exact else text.lower()) if text else "")
+        self.size = len(words)
         powers, self.inverse = _powers(1 << max(self.size, 1 << 12).bit_length())
-        words = np.fromiter(map(_DIGESTS.__getitem__, found), np.uint64, self.size)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[:self.size])])
 
     def runs(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A digest of the words ``first`` to ``end`` (exclusive) for each pair."""
-        found = (self.sums[end] - self.sums[first]) * self.inverse[first]
-        found ^= found >> np.uint64(32)
-        found *= np.uint64(0xD6E8FEB86659FD93)
-        return (found ^ found >> np.uint64(32)).view(np.int64)
+        return _mixed((self.sums[end] - self.sums[first]) * self.inverse[first]).view(np.int64)
 
     def windows(self, length: int) -> np.ndarray:
         first = np.arange(max(self.size - length + 1, 0))
