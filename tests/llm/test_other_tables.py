@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -141,6 +142,20 @@ def test_pieces_equal_the_library_and_decode_back(spark):
         assert r["back"] == r["text"] and r["ids"] == (None if r["text"] is None else plain.encode(r["text"]))
 
 
+def test_pieces_of_many_and_of_very_long_words():
+    """A batch with runs of blanks, whose pieces rank last, and a word of a million letters."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    plain = sentencepiece.SentencePieceProcessor(model_file=model)
+    letters = np.random.default_rng(5).choice(list("etaoinshr"), 1_000_000)
+    words = ["".join(letters[i:i + 3 + i % 11]) for i in range(0, 900_000, 15)]
+    texts = ["".join(letters), " ".join(words), "\n\n".join(words[:999]), " ".join(words[::-1]), "\0 null", None, ""]
+    texts += [f"a{' ' * n}b{' ' * n}漢{' ' * n}" for n in range(1, 60)]
+    pieces = sentence_pieces.pieces(model)
+    ids = pieces.encode(pa.array(texts))
+    assert ids.to_pylist() == [None if text is None else plain.encode(text) for text in texts]
+    assert pieces.decode(ids).to_pylist() == texts
+
+
 @pytest.mark.parametrize("html, text", [
     ("<article><p>One<p class=ad>Buy<p>Two three<p>Four</article>", "One\nTwo three\nFour"),
     ("<article><ul><li>a<li class=ad>Buy <ul><li>x</ul><li>b</ul>after</article>", "a\nb\nafter"),
