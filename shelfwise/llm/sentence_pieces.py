@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ SPACE = "▁"
 # No piece spans the end of a word, and none but the byte pieces holds a control character.
 _WORD = re.compile(rf"[\x00-\x1f]|{SPACE}*[^{SPACE}\x00-\x1f]+|{SPACE}+")
 _UNUSUAL = re.compile(rf"\0|  |{SPACE}")
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 20_000
 LONG_WORD = 64  # characters; longer words have too many edges to be folded side by side with others
 
 
@@ -111,15 +111,18 @@ class Pieces:
         """Ids of each text's pieces; characters without a piece become bytes."""
         numbers = defaultdict()
         numbers.default_factory = numbers.__len__
-        rows = [split_words(text or "") for text in texts.to_pylist()]
-        used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(rows)), np.int64)
+        rows = [np.fromiter(map(numbers.__getitem__, split_words(text.as_py() or "")), np.int32) for text in texts]
         blocks = [self.encode_words(block) for block in batched(numbers, WORDS_AT_ONCE)]
-        ids, sizes = (np.concatenate(column) for column in zip(*blocks)) if blocks else (np.zeros(0, np.int32),) * 2
-        starts, used_sizes = (np.cumsum(sizes) - sizes)[used], sizes[used]
-        ends = np.concatenate([[0], np.cumsum(used_sizes)]).astype(np.int64)
-        values = ids[np.repeat(starts - ends[:-1], used_sizes) + np.arange(ends[-1])]
-        offsets = ends[np.cumsum([0, *map(len, rows)])]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()), mask=texts.is_null())
+        del numbers
+        ids, sizes = (np.concatenate(column).astype(np.int32) for column in zip(*blocks)) if blocks else (np.zeros(0, np.int32),) * 2
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        values = [np.zeros(0, np.int32)]
+        for used in rows:
+            ends = np.cumsum(sizes[used], dtype=np.int32)
+            values.append(ids[np.repeat(starts[used] - ends + sizes[used], sizes[used]) + np.arange(ends[-1], dtype=np.int32)])
+        offsets = np.cumsum([len(row) for row in values])
+        values = np.concatenate(values)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=texts.is_null())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The texts that lists of ids stand for."""
