@@ -115,19 +115,26 @@ def rising_demand_falling_stock(demand: DataFrame, inventory: DataFrame, window_
     return asked.join(held, "product_id").where("recent_demand > prior_demand AND recent_avg_stock < prior_avg_stock")
 
 
-def discount_elasticity(demand: DataFrame, promotions: DataFrame, product: DataFrame) -> DataFrame:
-    """Least-squares response of each product's mean daily demand per store to its discount.
+def discounted_days(demand: DataFrame, promotions: DataFrame, product: DataFrame) -> DataFrame:
+    """Mean demand per store (``y``) and discount (``d``) of each product and date.
 
-    With demand = base x (1 + elasticity x discount), ``base_demand`` is the fitted
-    intercept and ``elasticity`` the slope over it. Days before the launch and days
-    with an unknown demand or discount are left out.
+    Days before the launch and days with an unknown demand or discount are left out.
     """
     daily = (demand_days(demand).where("demand IS NOT NULL").groupBy("product_id", "date").agg(F.avg("demand").alias("y"))
              .join(product.select("product_id", "launch_date"), "product_id")
              .where("launch_date IS NULL OR date >= launch_date"))
     active = active_promotion_days(promotions)
-    days = daily.join(active, ["product_id", "date"], "left").select("product_id", "y", F.when(
+    return daily.join(active, ["product_id", "date"], "left").select("product_id", "date", "y", F.when(
         F.col("promotion_id").isNull(), F.lit(0.0)).otherwise(F.col("discount_pct").cast("double")).alias("d")).where("d IS NOT NULL")
+
+
+def discount_elasticity(demand: DataFrame, promotions: DataFrame, product: DataFrame) -> DataFrame:
+    """Least-squares response of each product's mean daily demand per store to its discount.
+
+    With demand = base x (1 + elasticity x discount), ``base_demand`` is the fitted
+    intercept and ``elasticity`` the slope over it.
+    """
+    days = discounted_days(demand, promotions, product)
     fitted = days.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("days"), count_true(F.col("d") > 0).alias("promoted_days"),
         F.when(F.min("d") < F.max("d"), F.regr_slope("y", "d")).alias("slope"),

@@ -3,10 +3,11 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from shelfwise import schemas
-from shelfwise.operators import quality, trends
+from shelfwise.operators import drivers, quality, trends
 
 DAY = date(2025, 3, 3)
 
@@ -80,6 +81,37 @@ def test_discount_elasticity_is_the_fitted_slope(spark, product):
     assert found["P2"]["base_demand"] is None and found["P2"]["elasticity"] is None
 
 
+def test_drivers_equal_a_fit_over_all_rows(spark, product):
+    """A year of two products, one sold ten times as much, against a plain least-squares fit."""
+    noise = np.random.default_rng(3).integers(0, 5, (2, 366))
+    promoted = lambda n, item: 0.2 if item == "P1" and 40 <= n < 90 else 0.0
+    units = {(n, item): int((20 + 30 * promoted(n, item) + 8 * (day(n).weekday() > 4) + noise[i, n]) * (1, 10)[i])
+             for n in range(366) for i, item in enumerate(("P1", "P2"))}
+    asked = demand(spark, [(n, "S1", item, value) for (n, item), value in units.items()])
+    promotions = spark.createDataFrame([("PR1", "P1", day(40), day(89), Decimal("0.2"), None, None, None)], schemas.FACT_PROMOTIONS)
+    found = {r["driver"]: r for r in drivers.demand_drivers(asked, promotions, product).collect()}
+
+    means = {item: np.mean([value for (_, other), value in units.items() if other == item]) for item in ("P1", "P2")}
+    holidays = {(1, 26), (8, 15), (10, 2), (10, 24), (11, 1), (12, 25)}
+    x = np.array([[1, promoted(n, item), day(n).weekday() > 4, (day(n).month, day(n).day) in holidays,
+                   *(day(n).month == month for month in range(2, 13))] for n, item in units], float)
+    y = np.array([value / means[item] for (_, item), value in units.items()])
+    effects, (rest,), *_ = np.linalg.lstsq(x, y)
+    errors = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * rest / (len(y) - 15))
+    assert len(found) == 14 and list(found)[:4] == ["discount", "weekend", "holiday", "month_02"]
+    for i, row in enumerate(found.values(), 1):
+        assert row["active_days"] == np.count_nonzero(x[:, i])
+        assert row["effect"] == pytest.approx(effects[i], abs=1e-9) and row["std_error"] == pytest.approx(errors[i])
+
+
+def test_drivers_that_the_days_cannot_tell_apart(spark, product):
+    promotions = spark.createDataFrame([], schemas.FACT_PROMOTIONS)
+    for rows, weekends in ((([(n, "S1", "P1", 5 + n) for n in range(20)]), 5), ([], 0)):
+        found = drivers.demand_drivers(demand(spark, rows), promotions, product).collect()
+        assert len(found) == 14 and all(r["effect"] is None and r["std_error"] is None for r in found)
+        assert [r["active_days"] for r in found if r["driver"] == "weekend"] == [weekends]
+
+
 def test_checks_on_any_table(spark):
     rows = spark.createDataFrame([(1, "a", 5), (1, "a", None), (2, None, -1), (None, "B", 3)], "id int, code string, n int")
     codes = spark.createDataFrame([("a",), ("b",)], "code string")
