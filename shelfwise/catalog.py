@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, derive, drivers, forecast, kpis, quality, replenish, reports, scenarios, stats, stock, trends
+from shelfwise.operators import approx, backtest, derive, drivers, forecast, kpis, quality, replenish, reports, scenarios, stats, stock, trends
 from shelfwise.session import checkpoint_root, work_folder
 from shelfwise.sources import tables as io
 from shelfwise.sources.star import load_sales as stage_sales
@@ -214,6 +214,10 @@ def discount_elasticity(spark: SparkSession, folder: str) -> DataFrame:
                                       _t(spark, folder, "dim_product"))
 
 
+def replenishment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.replenishment_backtest(*[_t(spark, folder, name) for name in ("fact_demand", "fact_inventory", "dim_product", "dim_supplier")])
+
+
 def demand_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.demand_drivers(_t(spark, folder, "fact_demand"), _t(spark, folder, "fact_promotions"),
                                   _t(spark, folder, "dim_product"))

@@ -96,6 +96,16 @@ def stock_at_order_time(orders: DataFrame, deliveries: DataFrame, inventory: Dat
         "order_id", *PAIR, "order_date", "stock_date", "closing_stock", F.when(F.col("days") < 0, 0).otherwise(F.col("days")).cast("long").alias("stockout_days"))
 
 
+def order_terms(demand: DataFrame, product: DataFrame, supplier: DataFrame) -> DataFrame:
+    """Mean demand, lead time, reorder point and order quantity of each store-product with a known product and supplier."""
+    rates = launched_demand(demand, product).groupBy(*PAIR).agg(F.avg("demand").alias("mean"), F.stddev_samp("demand").alias("spread"))
+    terms = product.join(supplier.select(F.col("supplier_id").alias("primary_supplier_id"), "base_lead_time_days"), "primary_supplier_id").select(
+        "product_id", F.col("cost_price").cast("double").alias("cost"), F.col("base_lead_time_days").cast("double").alias("lead"))
+    point = F.col("mean") * F.col("lead") + F.lit(SERVICE_Z) * F.col("spread") * F.sqrt("lead")
+    amount = F.sqrt(ratio(F.lit(2 * 365 * ORDER_COST) * F.col("mean"), F.lit(HOLDING_RATE) * F.col("cost")))
+    return rates.join(terms, "product_id").select(*PAIR, "mean", "lead", point.alias("reorder_point"), amount.alias("order_qty"))
+
+
 def order_schedule(demand: DataFrame, inventory: DataFrame, orders: DataFrame, deliveries: DataFrame, product: DataFrame,
                    supplier: DataFrame) -> DataFrame:
     """When each store must next order each product and how much, from stock on hand and on order.
@@ -106,18 +116,12 @@ def order_schedule(demand: DataFrame, inventory: DataFrame, orders: DataFrame, d
     the stock position has reached the reorder point. Store-products without a
     known product, supplier or snapshot are left out.
     """
-    rates = launched_demand(demand, product).groupBy(*PAIR).agg(F.avg("demand").alias("mean"), F.stddev_samp("demand").alias("spread"))
-    terms = product.join(supplier.select(F.col("supplier_id").alias("primary_supplier_id"), "base_lead_time_days"), "primary_supplier_id").select(
-        "product_id", F.col("cost_price").cast("double").alias("cost"), F.col("base_lead_time_days").cast("double").alias("lead"))
     received = deliveries.where("quantity_received IS NOT NULL").select("order_id")
     still_open = orders.join(received, "order_id", "left_anti").groupBy(*PAIR).agg(F.sum("quantity_ordered").alias("on_order"))
-    known = (rates.join(latest_stock(inventory).withColumnRenamed("closing_stock", "on_hand"), PAIR).join(still_open, PAIR, "left")
-             .join(terms, "product_id").withColumn("on_order", F.coalesce("on_order", F.lit(0)).cast("long")))
-    point = F.col("mean") * F.col("lead") + F.lit(SERVICE_Z) * F.col("spread") * F.sqrt("lead")
-    amount = F.sqrt(ratio(F.lit(2 * 365 * ORDER_COST) * F.col("mean"), F.lit(HOLDING_RATE) * F.col("cost")))
+    known = (order_terms(demand, product, supplier).join(latest_stock(inventory).withColumnRenamed("closing_stock", "on_hand"), PAIR)
+             .join(still_open, PAIR, "left").withColumn("on_order", F.coalesce("on_order", F.lit(0)).cast("long")))
     days = ratio(F.col("on_hand") + F.col("on_order") - F.col("reorder_point"), "mean")
-    return known.withColumn("reorder_point", point).select(
-        *PAIR, "on_hand", "on_order", "reorder_point", amount.alias("order_qty"), F.when(days < 0, 0.0).otherwise(days).alias("days_until_order"))
+    return known.select(*PAIR, "on_hand", "on_order", "reorder_point", "order_qty", F.when(days < 0, 0.0).otherwise(days).alias("days_until_order"))
 
 
 def store_transfers(policy: DataFrame, latest: DataFrame, delisted_after_days: int = DELISTED_AFTER_DAYS) -> DataFrame:

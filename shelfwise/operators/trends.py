@@ -29,13 +29,18 @@ def launched_demand(demand: DataFrame, product: DataFrame) -> DataFrame:
         "launch_date IS NULL OR date >= launch_date").drop("launch_date")
 
 
+def lost_demand() -> F.Column:
+    """Units lost on a day whose demand exceeded the opening stock; NULL on other days and where a figure is unknown."""
+    return F.when(F.col("demand") > F.col("opening_stock"), F.col("demand") - F.col("sold"))
+
+
 def stockout_lost_sales(demand: DataFrame, inventory: DataFrame, product: DataFrame) -> DataFrame:
     """Units and list-price revenue lost per stocked store-product because demand exceeded the opening stock.
 
     A day counts only if demand, opening stock and units sold are all known.
     """
     days = stock_snapshots(inventory).join(demand_days(demand), STOCK_KEY, "left")
-    lost = F.when((F.col("demand") > F.col("opening_stock")), F.col("demand") - F.col("sold"))
+    lost = lost_demand()
     per_pair = days.groupBy(*PAIR).agg(F.count(lost).alias("stockout_days"),
                                        F.coalesce(F.sum(lost), F.lit(0)).cast("long").alias("lost_units"))
     return per_pair.join(product.select("product_id", "selling_price"), "product_id", "left").select(
