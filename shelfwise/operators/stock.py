@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ratio
-from shelfwise.operators.quality import PAIR, STOCK_KEY, stock_snapshots
+from shelfwise.operators.quality import PAIR, STOCK_KEY, spread, stock_snapshots
 from shelfwise.operators.replenish import HOLDING_RATE, ORDER_COST, latest_stock
 from shelfwise.operators.trends import launched_demand
 
@@ -37,7 +37,7 @@ def stock_reconciliation(inventory: DataFrame, sales: DataFrame, orders: DataFra
     rows = (stacked(inventory, snapshot=F.lit(True), **{c: F.col(c) for c in SNAPSHOT_FIGURES})
             .unionByName(stacked(sales, sales=F.col("quantity"))).unionByName(stacked(arrived, receipts=F.col("quantity_received"))))
     total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
-    days = rows.repartition(*PAIR).groupBy(*STOCK_KEY).agg(
+    days = spread(rows, PAIR, sized_by=inventory).groupBy(*STOCK_KEY).agg(
         F.max("snapshot").alias("snapshot"), *[F.first(c, ignorenulls=True).alias(c) for c in SNAPSHOT_FIGURES], total("sales"), total("receipts"))
     before = F.lag(F.struct("date", "closing_stock")).over(Window.partitionBy(*PAIR).orderBy("date"))
     days = days.withColumn("before", before)

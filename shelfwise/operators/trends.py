@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import count_true, ratio
 from shelfwise.operators.derive import active_promotion_days
-from shelfwise.operators.quality import PAIR, STOCK_KEY, stock_snapshots
+from shelfwise.operators.quality import PAIR, PRODUCT_DAY, STOCK_KEY, spread, stock_snapshots
 
 BASELINE_DAYS = 28
 YEAR_DAYS = 364  # 52 weeks, so that both years hold each weekday as often
@@ -17,9 +17,9 @@ SHIFT_ROWS = 28  # on either side of a shift, at least
 SHIFT_ERRORS = 5  # standard errors between the means before and after a shift
 
 
-def demand_days(demand: DataFrame) -> DataFrame:
+def demand_days(demand: DataFrame, by: list[str] = PAIR) -> DataFrame:
     """Daily demand per store and product with repeated rows once, partitioned like the stock snapshots."""
-    return demand.repartition(*PAIR).dropDuplicates(STOCK_KEY)
+    return spread(demand, by).dropDuplicates(STOCK_KEY)
 
 
 def launched_demand(demand: DataFrame, product: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def discounted_days(demand: DataFrame, promotions: DataFrame, product: DataFrame
 
     Days before the launch and days with an unknown demand or discount are left out.
     """
-    daily = (demand_days(demand).where("demand IS NOT NULL").groupBy("product_id", "date").agg(F.avg("demand").alias("y"))
+    daily = (demand_days(demand, PRODUCT_DAY).where("demand IS NOT NULL").groupBy("product_id", "date").agg(F.avg("demand").alias("y"))
              .join(product.select("product_id", "launch_date"), "product_id")
              .where("launch_date IS NULL OR date >= launch_date"))
     active = active_promotion_days(promotions)
