@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import quality, trends
+from shelfwise.operators import quality, reports, trends
 
 DAYS = 400
 
@@ -28,3 +28,9 @@ def test_no_task_takes_a_large_share_of_a_long_table(days, step):
     sizes = [r["count"] for r in step(days).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 100 * DAYS
     assert max(sizes) <= 4 * quality.TASK_ROWS
+
+
+def test_stockout_rates_of_a_long_table(days):
+    flagged = days.withColumn("stockout_flag", F.col("date") < "2024-01-11")
+    rates = reports.store_stockout_rates(flagged).collect()
+    assert [(r.store_id, r.stockout_rate) for r in rates] == [(f"S{i}", 10 / DAYS) for i in range(10)]
