@@ -30,6 +30,16 @@ def test_no_task_takes_a_large_share_of_a_long_table(days, step):
     assert max(sizes) <= 4 * quality.TASK_ROWS
 
 
+def test_sales_are_sorted_only_after_they_are_spread(days):
+    sales = days.select("date", "store_id", "product_id", F.lit(1).alias("transaction_id"), "quantity",
+                        F.lit(2).alias("selling_price"), F.lit(0).alias("discount_pct"))
+    kept = quality.dedupe_sales(sales)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * DAYS and max(sizes) <= 4 * quality.TASK_ROWS
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_stockout_rates_of_a_long_table(days):
     flagged = days.withColumn("stockout_flag", F.col("date") < "2024-01-11")
     rates = reports.store_stockout_rates(flagged).collect()
